@@ -92,30 +92,29 @@ def _reasons(*pairs: tuple[str, str]) -> str:
     return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
 
 
-# Prepared feeds, repeated ids and the clean/rejected tables, written branch by branch.
-PIPELINE_CTES = f"""
-cp AS (
-  SELECT {_int('customer_id')} AS customer_id, {_ltrim('customer_name')} AS customer_name,
+# Select lists of the prepared feeds: typed, normalized columns, in dataset column order.
+CUSTOMERS_PREPARED_COLUMNS = f"""{_int('customer_id')} AS customer_id, {_ltrim('customer_name')} AS customer_name,
          {_ltrim('email')} AS email, coalesce({_utrim('region')}, 'unknown') AS region,
          {_strict_date('signup_date')} AS signup_date, loyalty_tier,
-         {_email_flag(_ltrim('email'))} AS email_valid
-  FROM customer_feed),
-pp AS (
-  SELECT {_int('product_id')} AS product_id, {_ltrim('product_name')} AS product_name,
+         {_email_flag(_ltrim('email'))} AS email_valid"""
+PRODUCTS_PREPARED_COLUMNS = f"""{_int('product_id')} AS product_id, {_ltrim('product_name')} AS product_name,
          coalesce({_ltrim('category')}, 'unknown') AS category, {_fill0(_dbl('price'))} AS price,
-         CASE WHEN {_dbl('price')} > 0 THEN 'valid' ELSE 'invalid' END AS price_valid
-  FROM product_feed),
-op AS (
-  SELECT {_int('order_id')} AS order_id, {_lenient_date('order_date')} AS order_date,
+         CASE WHEN {_dbl('price')} > 0 THEN 'valid' ELSE 'invalid' END AS price_valid"""
+ORDERS_PREPARED_COLUMNS = f"""{_int('order_id')} AS order_id, {_lenient_date('order_date')} AS order_date,
          {_int('customer_id')} AS customer_id, {_int('product_id')} AS product_id,
-         {_fill0(_dbl('quantity'))} AS quantity, trim(coalesce({_title('status')}, 'unknown'), ' ') AS status, channel
-  FROM order_feed),
-yp AS (
-  SELECT {_int('payment_id')} AS payment_id, {_timestamp('payment_date')} AS payment_date,
+         {_fill0(_dbl('quantity'))} AS quantity, trim(coalesce({_title('status')}, 'unknown'), ' ') AS status, channel"""
+PAYMENTS_PREPARED_COLUMNS = f"""{_int('payment_id')} AS payment_id, {_timestamp('payment_date')} AS payment_date,
          {_fill0(_dbl('amount'))} AS amount, {_int('order_id')} AS order_id,
          coalesce({_utrim('payment_status')}, 'unknown') AS payment_status,
-         coalesce({_utrim('payment_method')}, 'unknown') AS payment_method
-  FROM payment_feed),
+         coalesce({_utrim('payment_method')}, 'unknown') AS payment_method"""
+WHOLE_NUMBER_SQL = _int
+
+# Prepared feeds, repeated ids and the clean/rejected tables, written branch by branch.
+PIPELINE_CTES = f"""
+cp AS (SELECT {CUSTOMERS_PREPARED_COLUMNS} FROM customer_feed),
+pp AS (SELECT {PRODUCTS_PREPARED_COLUMNS} FROM product_feed),
+op AS (SELECT {ORDERS_PREPARED_COLUMNS} FROM order_feed),
+yp AS (SELECT {PAYMENTS_PREPARED_COLUMNS} FROM payment_feed),
 c_rep AS (SELECT DISTINCT {_int('customer_id')} AS id FROM customer_feed GROUP BY customer_id HAVING count(*) > 1),
 p_rep AS (SELECT DISTINCT {_int('product_id')} AS id FROM product_feed GROUP BY product_id HAVING count(*) > 1),
 o_rep AS (SELECT DISTINCT {_int('order_id')} AS id FROM order_feed GROUP BY order_id HAVING count(*) > 1),
