@@ -13,6 +13,8 @@ environments never share state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +70,15 @@ GOLD_TABLES = (
 ENVIRONMENTS = ("dev", "uat", "prod")
 
 
+def run_concurrently(tasks: list[Callable[[], object]]) -> list[object]:
+    """Run independent steps as concurrent Spark jobs (one driver thread each); re-raise failures."""
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def retail_feeds(landing_dir: str) -> dict[str, CsvFeed]:
     root = landing_dir.rstrip("/")
     return {
@@ -99,13 +110,14 @@ class RetailRefresh:
 
     # -- steps -------------------------------------------------------------------------------------
     def land(self) -> None:
-        for feed in self.feeds.values():
-            ingest_feed(self.spark, self.store, feed, self.csv)
+        """Land new files of all four feeds (independent streams, run concurrently)."""
+        run_concurrently([lambda f=f: ingest_feed(self.spark, self.store, f, self.csv) for f in self.feeds.values()])
 
     def refresh_silver(self, update_id: int = 0) -> None:
-        for name in ("customers", "products", "orders", "payments"):
-            self.silver.refresh(name, update_id)
-        self.silver.refresh_scd1()
+        """Customers and products, then orders (with SCD1 beside it), then payments."""
+        run_concurrently([lambda: self.silver.refresh("customers", update_id), lambda: self.silver.refresh("products", update_id)])
+        run_concurrently([lambda: self.silver.refresh("orders", update_id), self.silver.refresh_scd1])
+        self.silver.refresh("payments", update_id)
 
     def refresh_gold(self) -> int:
         """Write the next version of every gold table from the stored silver tables."""
@@ -117,8 +129,7 @@ class RetailRefresh:
             "dim_payments": self.silver.clean("payments"),
             "fact_orders": retail.build_fact_orders(self.silver.clean("orders"), self.silver.clean("products")),
         }
-        for name, df in dims.items():
-            store.replace(df, "gold", name, version)
+        run_concurrently([lambda n=n, df=df: store.replace(df, "gold", n, version) for n, df in dims.items()])
         fact = store.read_latest("gold", "fact_orders")
         payments = store.read_latest("gold", "dim_payments")
         products = store.read_latest("gold", "dim_products")
@@ -134,12 +145,10 @@ class RetailRefresh:
             "top_10_products": retail.top_10_products(lines, products),
             "payment_success_rate": retail.payment_success_rate(payments),
         }
-        for name, df in kpis.items():
-            store.replace(df, "gold", name, version)
         if self.access is not None:
             dim_customer = store.read_latest("gold", "dim_customer")
-            masked = retail.build_masked_customers(dim_customer, self.access, self.viewer)
-            store.replace(masked, "gold", "masked_customers", version)
+            kpis["masked_customers"] = retail.build_masked_customers(dim_customer, self.access, self.viewer)
+        run_concurrently([lambda n=n, df=df: store.replace(df, "gold", n, version) for n, df in kpis.items()])
         return version
 
     def update(self, update_id: int = 0) -> None:

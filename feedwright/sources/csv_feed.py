@@ -37,6 +37,8 @@ RESCUED = "_rescued_data"
 LINEAGE_COLUMNS = ("file_name", "file_path", "file_timestamp", RESCUED)
 HEADER_SCHEMA = "path string, header array<string>"
 MAX_HEADER_BYTES = 1 << 20
+# Never found in feed text; makes the parser report unquoted empty fields as NULL.
+NULL_SENTINEL = "\u0000"
 
 
 def _open_binary(uri: str):
@@ -96,6 +98,9 @@ class CsvOptions:
             "escape": self.escape,
             "multiLine": str(self.multi_line).lower(),
             "encoding": self.encoding,
+            # An unquoted empty field is NULL; a quoted empty field ("") is the empty string.
+            "nullValue": NULL_SENTINEL,
+            "emptyValue": "",
             "mode": "PERMISSIVE",
             "columnNameOfCorruptRecord": RESCUED,
             "ignoreLeadingWhiteSpace": "false",
