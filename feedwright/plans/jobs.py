@@ -248,3 +248,12 @@ def parse_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def schema_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.schema_history(read_table(spark, feed_dir, "feed_files"))
+
+
+def revenue_by_channel(spark: SparkSession, feed_dir: str) -> DataFrame:
+    m = model(spark, feed_dir)
+    return retail.revenue_by_channel(m.orders_clean, m.products_clean, m.dim_payments)
+
+
+def reject_reason_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return reports.reject_reason_counts(model(spark, feed_dir))

@@ -139,3 +139,27 @@ def quality_split_summary(model: RetailModel) -> DataFrame:
             )
         )
     return _union(frames)
+
+
+def reject_reason_counts(model: RetailModel) -> DataFrame:
+    """Per feed and failure reason: prepared rows with it (repeats kept) and distinct such rows.
+
+    A row with several reasons counts under each; reasons are those of the classify-once split.
+    """
+    from feedwright.plans.retail import REASONS
+
+    specs = [
+        ("customers", model.customers_classified, model.customers_prepared.columns),
+        ("products", model.products_classified, model.products_prepared.columns),
+        ("orders", model.orders_classified, model.orders_prepared.columns),
+        ("payments", model.payments_classified, model.payments_prepared.columns),
+    ]
+    frames = []
+    for feed, classified, cols in specs:
+        exploded = classified.select(F.struct(*[F.col(c) for c in cols]).alias("_row"), F.explode(REASONS).alias("reason"))
+        frames.append(
+            exploded.groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_row").alias("distinct_rows"))
+            .select(F.lit(feed).alias("feed"), "reason", "rows", F.col("distinct_rows").cast("bigint"))
+        )
+    return _union(frames)

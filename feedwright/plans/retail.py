@@ -594,3 +594,19 @@ def multi_payment_orders(fact: DataFrame, dim_payments: DataFrame) -> DataFrame:
     )
     fact_ids = fact.select(F.col("order_id").alias("_oid")).distinct()
     return per_order.join(fact_ids, per_order["order_id"] == fact_ids["_oid"], "left_semi")
+
+
+def revenue_by_channel(orders_clean: DataFrame, products_clean: DataFrame, dim_payments: DataFrame) -> DataFrame:
+    """Revenue per order channel, the column orders gained in later files ('unknown' before it).
+
+    Lines are those of the revenue KPIs (each fact row with each clean payment); the channel is
+    taken from the clean order, since the fact table's fixed projection does not carry it.
+    """
+    products = products_clean.select(F.col("product_id").alias("_pid"))
+    orders = orders_clean.select("order_id", "product_id", "quantity", F.coalesce(F.col("channel"), F.lit("unknown")).alias("channel"))
+    fact = orders.join(products, orders["product_id"] == products["_pid"], "inner")
+    pays = dim_payments.select(F.col("order_id").alias("_oid"), "amount")
+    lines = fact.join(pays, fact["order_id"] == pays["_oid"], "inner")
+    return lines.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum(F.col("amount") * F.col("quantity")).alias("total_revenue")
+    )

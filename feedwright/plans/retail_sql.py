@@ -367,3 +367,50 @@ QUALITY_SPLIT_SUMMARY_SQL = _with(
     )
     + ")"
 )
+
+REVENUE_BY_CHANNEL_SQL = _with(
+    """SELECT coalesce(o.channel, 'unknown') AS channel, CAST(count(*) AS BIGINT) AS pairs,
+         sum(y.amount * o.quantity) AS total_revenue
+       FROM orders_clean o JOIN products_clean p ON p.product_id = o.product_id
+       JOIN dim_payments y ON y.order_id = o.order_id
+       GROUP BY 1"""
+)
+
+
+def _reason_rows(feed: str, source: str, cols: str, pairs: tuple[tuple[str, str], ...]) -> str:
+    return (
+        f"SELECT '{feed}' AS feed, reason, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count(DISTINCT ({cols})) AS BIGINT) AS distinct_rows "
+        f"FROM (SELECT {cols}, unnest({_reasons(*pairs)}) AS reason FROM {source}) GROUP BY reason"
+    )
+
+
+REJECT_REASON_COUNTS_SQL = _with(
+    " UNION ALL ".join(
+        [
+            _reason_rows(
+                "customers",
+                "(SELECT *, EXISTS (SELECT 1 FROM c_rep r WHERE r.id = cp.customer_id) AS f_repeated FROM cp)",
+                "customer_id, customer_name, email, region, signup_date, loyalty_tier, email_valid",
+                (("invalid_email", "email_valid <> 'valid'"),
+                 ("missing_field", "customer_id IS NULL OR customer_name IS NULL"), ("repeated_id", "f_repeated")),
+            ),
+            _reason_rows(
+                "products",
+                "(SELECT *, EXISTS (SELECT 1 FROM p_rep r WHERE r.id = pp.product_id) AS f_repeated FROM pp)",
+                "product_id, product_name, category, price, price_valid",
+                (("invalid_price", "price_valid <> 'valid'"),
+                 ("missing_field", "product_id IS NULL OR product_name IS NULL"), ("repeated_id", "f_repeated")),
+            ),
+            _reason_rows(
+                "orders", "o_flags", "order_id, order_date, customer_id, product_id, quantity, status, channel",
+                (("missing_field", "f_missing"), ("repeated_id", "f_repeated"),
+                 ("unknown_customer", "f_no_customer"), ("unknown_product", "f_no_product")),
+            ),
+            _reason_rows(
+                "payments", "y_flags", "payment_id, payment_date, amount, order_id, payment_status, payment_method",
+                (("missing_field", "f_missing"), ("repeated_id", "f_repeated"), ("unknown_order", "f_no_order")),
+            ),
+        ]
+    )
+)
