@@ -114,10 +114,18 @@ class RetailRefresh:
         run_concurrently([lambda f=f: ingest_feed(self.spark, self.store, f, self.csv) for f in self.feeds.values()])
 
     def refresh_silver(self, update_id: int = 0) -> None:
-        """Customers and products, then orders (with SCD1 beside it), then payments."""
-        run_concurrently([lambda: self.silver.refresh("customers", update_id), lambda: self.silver.refresh("products", update_id)])
-        run_concurrently([lambda: self.silver.refresh("orders", update_id), self.silver.refresh_scd1])
-        self.silver.refresh("payments", update_id)
+        """Customers and products, then orders (with SCD1 beside it), then payments.
+
+        Rejected tables depend on nothing downstream, so their streams run beside payments.
+        """
+        silver = self.silver
+        run_concurrently([lambda: silver.refresh("customers", update_id), lambda: silver.refresh("products", update_id)])
+        run_concurrently([lambda: silver.refresh("orders", update_id), silver.refresh_scd1])
+        run_concurrently(
+            [lambda: silver.refresh("payments", update_id)]
+            + [lambda n=n: silver.refresh_rejected(n) for n in ("customers", "products", "orders")]
+        )
+        silver.refresh_rejected("payments")
 
     def refresh_gold(self) -> int:
         """Write the next version of every gold table from the stored silver tables."""
@@ -194,7 +202,13 @@ class RetailRefresh:
     def register_all(self) -> list[str]:
         """Register every stored dataset in the catalog as ``<database>.<table>``."""
         self.store.create_databases()
-        return [self.store.register(layer, name, self.table(layer, name)) for layer, name in self.datasets()]
+        names = []
+        for layer, name in self.datasets():
+            paths = None
+            if (layer, name) == ("silver", "customer_scd1"):
+                paths = list(self.silver._scd_bucket_paths(name).values())
+            names.append(self.store.register(layer, name, self.table(layer, name), paths))
+        return names
 
 
 def _silver_feed(table: str) -> tuple[str, str]:

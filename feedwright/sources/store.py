@@ -192,12 +192,22 @@ class TableStore:
             names.append(db)
         return names
 
-    def register(self, layer: str, table: str, df: DataFrame) -> str:
-        """Point catalog table ``<database>.<table>`` at the stored data (metadata only)."""
+    def register(self, layer: str, table: str, df: DataFrame, paths: list[str] | None = None) -> str:
+        """Point catalog table ``<database>.<table>`` at the stored data (metadata only).
+
+        With ``paths`` (a table stored as several folders, such as hash buckets from different
+        versions) the name is a view over exactly those folders.
+        """
         db = self.database(layer)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{db}'")
         name = f"{db}.{table}"
+        self.spark.sql(f"DROP VIEW IF EXISTS {name}")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if paths is not None:
+            cols = ", ".join(f"`{c}`" for c in df.columns)
+            parts = [f"SELECT {cols} FROM parquet.`{p}`" for p in paths] or [f"SELECT {cols} FROM (SELECT 1) WHERE false"]
+            self.spark.sql(f"CREATE VIEW {name} AS " + " UNION ALL ".join(parts))
+            return name
         versions = self.versions(layer, table)
         if versions:
             location = f"{self.path(layer, table)}/{VERSION_COLUMN}={versions[-1]}"

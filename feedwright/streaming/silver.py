@@ -7,12 +7,15 @@ Each feed is a stream over its bronze table (checkpointed, ``availableNow``). A
    rows whose parsed id occurs in the batch (a semi join before the count);
 3. checks parents against the clean tables as stored at this update (orders against clean
    customers and products, payments against clean orders);
-4. writes one *verdict* partition (every new row with its reasons and outcome), and from that
-   stored partition appends the clean rows and the rejected rows not rejected before.
+4. writes one *verdict* partition (every new row with its reasons and outcome) and appends the
+   clean rows from that stored partition.
+
+A second stream over the stored verdicts appends each distinct rejected row once, remembering
+every rejected row in the streaming state store across updates and restarts.
 
 Writes are write-once partitions keyed by the micro-batch id, so a replayed micro-batch changes
 nothing. Because verdicts are stored first and both outputs are read back from them, the joins
-run once per micro-batch and the outputs never recompute the lineage.
+run once per micro-batch and the outputs never recompute that lineage.
 """
 
 from __future__ import annotations
@@ -66,11 +69,19 @@ def _schema_with(schema: StructType, *extra: StructField) -> StructType:
 class SilverJobs:
     """Maintains the silver tables of the retail feeds in one table store."""
 
-    def __init__(self, spark: SparkSession, store: TableStore, feeds: dict[str, CsvFeed], orphans: str = "all") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: TableStore,
+        feeds: dict[str, CsvFeed],
+        orphans: str = "all",
+        scd_buckets: int = 64,
+    ) -> None:
         self.spark = spark
         self.store = store
         self.feeds = feeds
         self.orphans = orphans
+        self.scd_buckets = scd_buckets
 
     # -- stored tables -----------------------------------------------------------------------------
     def prepared_schema(self, spec: SilverSpec) -> StructType:
@@ -134,7 +145,10 @@ class SilverJobs:
 
     # -- the micro-batch -------------------------------------------------------------------------
     def refresh(self, name: str, update_id: int = 0) -> None:
-        """Judge every bronze row of ``name`` not judged yet, then stop."""
+        """Judge every bronze row of ``name`` not judged yet and append its clean rows, then stop.
+
+        The rejected table follows from the stored verdicts with :meth:`refresh_rejected`.
+        """
         spec = self.specs()[name]
         store = self.store
         bronze_path = store.path("bronze", spec.feed.table)
@@ -155,11 +169,6 @@ class SilverJobs:
             else:
                 clean = mine.where(F.col("outcome") == "clean")
             store.append(clean.select(*cols), "silver", spec.clean_table, epoch_id)
-            fresh = mine.where(F.col("outcome") == "rejected").select(*cols).dropDuplicates()
-            earlier = store.read_appended("silver", spec.rejected_table, fresh.schema, exclude_batch=epoch_id)
-            cond = [F.col(f"n.`{c}`").eqNullSafe(F.col(f"s.`{c}`")) for c in cols]
-            new = fresh.alias("n").join(earlier.alias("s"), cond, "left_anti").select(*[F.col(f"n.`{c}`") for c in cols])
-            store.append(new, "silver", spec.rejected_table, epoch_id)
 
         stream = self.spark.readStream.schema(source_schema).parquet(bronze_path)
         query = (
@@ -170,11 +179,37 @@ class SilverJobs:
         )
         query.awaitTermination()
 
+    def refresh_rejected(self, name: str) -> None:
+        """Append each distinct rejected row once, across all updates and restarts.
+
+        A stream over the stored verdicts keeps every rejected row ever seen in the streaming
+        state store (``dropDuplicates`` over all prepared columns, no watermark), so each update
+        looks up only its own new rejects instead of re-reading the whole rejected table.
+        """
+        spec = self.specs()[name]
+        store = self.store
+        verdict_path = store.path("silver", spec.verdict_table)
+        store.files.mkdirs(verdict_path)
+        schema = self.verdict_schema(spec)
+        cols = self.prepared_schema(spec).fieldNames()
+        source_schema = _schema_with(schema, StructField(BATCH_COLUMN, IntegerType()))
+        verdicts = self.spark.readStream.schema(source_schema).parquet(verdict_path)
+        rejects = verdicts.where(F.col("outcome") == "rejected").select(*cols).dropDuplicates()
+        query = (
+            rejects.writeStream.foreachBatch(lambda df, epoch_id: store.append(df, "silver", spec.rejected_table, epoch_id))
+            .option("checkpointLocation", store.state_path("checkpoints", "silver", spec.rejected_table))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
     def refresh_scd1(self, table: str = "customer_scd1") -> None:
         """Apply newly kept clean customers to the keyed latest-state table, then stop.
 
-        Each micro-batch merges its rows into the newest stored version and writes the next
-        version (``micro-batch id + 1``); the merge is idempotent, so a replay is harmless.
+        The table is split into ``scd_buckets`` hash buckets of ``customer_id``. A micro-batch
+        rewrites only the buckets its rows fall in: it merges them with those buckets' newest
+        stored rows and writes them as version ``micro-batch id + 1``. Readers take each bucket
+        from its newest committed version. The merge is idempotent, so a replay is harmless.
         """
         spec = self.specs()["customers"]
         store = self.store
@@ -182,12 +217,18 @@ class SilverJobs:
         store.files.mkdirs(clean_path)
         schema = self.prepared_schema(spec)
         source_schema = _schema_with(schema, StructField(BATCH_COLUMN, IntegerType()))
+        buckets = self.scd_buckets
 
         def upsert(batch: DataFrame, epoch_id: int) -> None:
             version = epoch_id + 1
-            current = store.read_latest("silver", table, schema, before=version)
-            merged = scd1_merge(current, batch.drop(BATCH_COLUMN), "customer_id", "signup_date")
-            store.replace(merged.select(*schema.fieldNames()), "silver", table, version)
+            changes = batch.drop(BATCH_COLUMN).withColumn(SCD_BUCKET, _bucket_of(F.col("customer_id"), buckets))
+            touched = sorted(r[0] for r in changes.select(SCD_BUCKET).distinct().collect())
+            current = self._read_scd_buckets(table, schema, touched, before=version)
+            merged = scd1_merge(current, changes.drop(SCD_BUCKET), "customer_id", "signup_date")
+            out = merged.select(*schema.fieldNames()).withColumn(SCD_BUCKET, _bucket_of(F.col("customer_id"), buckets))
+            target = f"{store.path('silver', table)}/version={version}"
+            if not store.files.exists(f"{target}/_SUCCESS"):
+                out.write.partitionBy(SCD_BUCKET).mode("append").parquet(target)
 
         stream = self.spark.readStream.schema(source_schema).parquet(clean_path)
         query = (
@@ -198,6 +239,32 @@ class SilverJobs:
         )
         query.awaitTermination()
 
+    def _scd_bucket_paths(self, table: str, before: int | None = None) -> dict[int, str]:
+        """Newest committed folder of each bucket (versions older than ``before`` only, when given)."""
+        root = self.store.path("silver", table)
+        latest: dict[int, str] = {}
+        for version in self.store.versions("silver", table):
+            if before is not None and version >= before:
+                continue
+            for d in self.store.files.list_dirs(f"{root}/version={version}"):
+                if d.startswith(f"{SCD_BUCKET}="):
+                    latest[int(d.split("=", 1)[1])] = f"{root}/version={version}/{d}"
+        return latest
+
+    def _read_scd_buckets(self, table: str, schema: StructType, buckets: list[int] | None = None, before: int | None = None) -> DataFrame:
+        paths = self._scd_bucket_paths(table, before)
+        chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*chosen)
+
     def scd1(self, table: str = "customer_scd1") -> DataFrame:
         schema = self.prepared_schema(self.specs()["customers"])
-        return self.store.read_latest("silver", table, schema)
+        return self._read_scd_buckets(table, schema)
+
+
+SCD_BUCKET = "bucket"
+
+
+def _bucket_of(key, buckets: int):
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
