@@ -27,7 +27,6 @@ LENIENT_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}"
     r"([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]+)?)?)?)?)?$"
 )
-TIME_PART_PATTERN = r"[ T]([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?(\.([0-9]+))?$"
 
 
 def whole_number(c: Column) -> Column:
@@ -48,40 +47,26 @@ def strict_date(c: Column) -> Column:
 def lenient_date(c: Column) -> Column:
     """Date of 'yyyy[-M[-d]]' optionally followed by a space or 'T' and anything.
 
-    A bare year or year-month gives its first day; '03/07/2024' or 'bad' give NULL.
+    A bare year or year-month gives its first day; '03/07/2024' or 'bad' give NULL. Once the
+    pattern has checked the text, Spark's date cast reads exactly these forms.
     """
-    prefix = F.regexp_extract(c, DATE_PREFIX_PATTERN, 1)
-    return F.when(c.rlike(LENIENT_DATE_PATTERN), prefix.try_cast("date"))
+    return F.when(c.rlike(LENIENT_DATE_PATTERN), c.try_cast("date"))
 
 
 def lenient_timestamp(c: Column) -> Column:
     """UTC timestamp of a lenient date optionally followed by ' ' or 'T' and H:M[:S[.f]].
 
-    A date alone is midnight. The text is rebuilt as 'yyyy-MM-dd HH:mm:ss[.f]Z', so the result is
-    UTC whatever the session time zone.
+    A date alone is midnight. After the pattern check the text is completed to
+    '<date> H:M:S[.f]Z' (seconds added when missing) and cast, so the result is UTC whatever the
+    session time zone. Only date-only texts take the slower path through a date.
     """
-    day = F.regexp_extract(c, DATE_PREFIX_PATTERN, 1).try_cast("date")
-    hour = F.regexp_extract(c, TIME_PART_PATTERN, 1)
-    minute = F.regexp_extract(c, TIME_PART_PATTERN, 2)
-    second = F.regexp_extract(c, TIME_PART_PATTERN, 4)
-    fraction = F.regexp_extract(c, TIME_PART_PATTERN, 6)
-    has_time = hour != F.lit("")
-    clock = F.when(
-        has_time,
-        F.concat(
-            F.lpad(hour, 2, "0"),
-            F.lit(":"),
-            F.lpad(minute, 2, "0"),
-            F.lit(":"),
-            F.lpad(F.when(second == "", F.lit("0")).otherwise(second), 2, "0"),
-            F.when(fraction == "", F.lit("")).otherwise(F.concat(F.lit("."), fraction)),
-        ),
-    ).otherwise(F.lit("00:00:00"))
-    text = F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), clock, F.lit("Z"))
-    return F.when(c.rlike(LENIENT_TIMESTAMP_PATTERN) & day.isNotNull(), text.try_cast("timestamp"))
+    colons = F.length(c) - F.length(F.replace(c, F.lit(":"), F.lit("")))
+    with_time = F.concat(c, F.when(colons == 1, F.lit(":00")).otherwise(F.lit("")), F.lit("Z"))
+    date_only = F.concat(F.date_format(c.try_cast("date"), "yyyy-MM-dd"), F.lit(" 00:00:00Z"))
+    text = F.when(colons > 0, with_time).otherwise(date_only)
+    return F.when(c.rlike(LENIENT_TIMESTAMP_PATTERN), text.try_cast("timestamp"))
 
 
 def timestamp_day(c: Column) -> Column:
     """The calendar day (UTC) of :func:`lenient_timestamp`'s result, independent of session zone."""
-    day = F.regexp_extract(c, DATE_PREFIX_PATTERN, 1).try_cast("date")
-    return F.when(lenient_timestamp(c).isNotNull(), day)
+    return F.when(lenient_timestamp(c).isNotNull(), c.try_cast("date"))

@@ -9,6 +9,7 @@ whole feeds; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright.plans import reports, retail
 from feedwright.plans.retail import RawFeeds, RetailModel
@@ -25,9 +26,23 @@ def read_table(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_feeds(spark: SparkSession, feed_dir: str) -> RawFeeds:
-    """The four raw feeds of a feed folder."""
-    return RawFeeds(**{feed: read_table(spark, feed_dir, table) for feed, table in FEED_TABLES.items()})
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin a scan that yields fewer than ``min_partitions`` splits (e.g. one row group).
+
+    Parsing and normalizing raw text is the costliest per-row work; a feed stored as a single
+    large row group would otherwise run it in one task. Large inputs already split into many
+    more partitions and are left untouched, so no extra shuffle happens at scale.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    # Hash on a per-row id: an even spread without the sort a round-robin repartition needs.
+    return df.withColumn("_spread", F.monotonically_increasing_id()).repartition(min_partitions, "_spread").drop("_spread")
+
+
+def read_feeds(spark: SparkSession, feed_dir: str, min_partitions: int | None = None) -> RawFeeds:
+    """The four raw feeds of a feed folder, each spread over at least ``min_partitions`` tasks."""
+    n = min_partitions or spark.sparkContext.defaultParallelism
+    return RawFeeds(**{feed: spread(read_table(spark, feed_dir, table), n) for feed, table in FEED_TABLES.items()})
 
 
 def model(spark: SparkSession, feed_dir: str, orphans: str = "all") -> RetailModel:
