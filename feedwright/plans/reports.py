@@ -110,7 +110,11 @@ def schema_history(feed_files: DataFrame, batches: int = LANDING_BATCHES) -> Dat
 
 
 def quality_split_summary(model: RetailModel) -> DataFrame:
-    """Per feed: raw rows, distinct prepared rows, clean, rejected and lost ('neither') rows."""
+    """Per feed: raw rows, distinct prepared rows, clean, rejected and lost ('neither') rows.
+
+    Rows are counted per outcome twice, over all rows and over distinct rows (one deduplicating
+    shuffle, combined map-side); the two small per-outcome results are then folded into one row.
+    """
     specs = [
         ("customers", model.customers_classified, model.customers_prepared.columns, None),
         ("products", model.products_classified, model.products_prepared.columns, None),
@@ -119,23 +123,30 @@ def quality_split_summary(model: RetailModel) -> DataFrame:
     ]
     frames = []
     for feed, classified, cols, multiplicity in specs:
-        row = F.struct(*[F.col(c) for c in cols])
-        copies = F.lit(1) if multiplicity is None else F.col(multiplicity)
+        copies = F.lit(1) if multiplicity is None else F.coalesce(F.col(multiplicity), F.lit(0))
+        every = classified.groupBy(OUTCOME).agg(
+            F.count(F.lit(1)).alias("_all"), F.sum(copies).alias("_copies"), F.lit(0).cast("bigint").alias("_distinct")
+        )
+        distinct = (
+            classified.select(*cols, OUTCOME)
+            .dropDuplicates(cols)
+            .groupBy(OUTCOME)
+            .agg(F.lit(0).cast("bigint").alias("_all"), F.lit(0).cast("bigint").alias("_copies"), F.count(F.lit(1)).alias("_distinct"))
+        )
         outcome = F.col(OUTCOME)
+
+        def total(value, when=None):
+            picked = F.col(value) if when is None else F.when(outcome == when, F.col(value))
+            return F.coalesce(F.sum(picked), F.lit(0)).cast("bigint")
+
         frames.append(
-            classified.agg(
-                F.count(F.lit(1)).alias("raw_rows"),
-                F.count_distinct(row).alias("prepared_distinct"),
-                F.coalesce(F.sum(F.when(outcome == "clean", copies)), F.lit(0)).cast("bigint").alias("clean_rows"),
-                F.count_distinct(F.when(outcome == "rejected", row)).alias("rejected_rows"),
-                F.count_distinct(F.when(outcome == "neither", row)).alias("neither_rows"),
-            ).select(
+            every.unionByName(distinct).agg(
                 F.lit(feed).alias("feed"),
-                F.col("raw_rows").cast("bigint"),
-                F.col("prepared_distinct").cast("bigint"),
-                "clean_rows",
-                F.col("rejected_rows").cast("bigint"),
-                F.col("neither_rows").cast("bigint"),
+                total("_all").alias("raw_rows"),
+                total("_distinct").alias("prepared_distinct"),
+                total("_copies", "clean").alias("clean_rows"),
+                total("_distinct", "rejected").alias("rejected_rows"),
+                total("_distinct", "neither").alias("neither_rows"),
             )
         )
     return _union(frames)
