@@ -27,7 +27,8 @@ def _write(folder: str, name: str, text: str) -> None:
 
 
 def _rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    """Rows as tuples, sorted with NULLs last."""
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=lambda t: [(v is None, v if v is not None else 0) for v in t])
 
 
 def test_columns_bind_by_header_name_and_schema_widens(spark, scratch):
@@ -121,3 +122,44 @@ def test_scd1_late_older_change_never_wins(spark):
     state = scd1_merge(march, january, "customer_id", "signup_date")
     state = scd1_merge(state, undated, "customer_id", "signup_date")
     assert [r["name"] for r in state.collect()] == ["march"]
+
+
+UPDATE_SCRIPT = """
+import sys
+from feedwright.session import build_session
+from feedwright.plans.refresh import RetailRefresh
+from feedwright.sources.store import TableStore
+spark = build_session("local[2]", conf={"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2"})
+root, update_id = sys.argv[1], int(sys.argv[2])
+RetailRefresh(spark, root + "/landing", TableStore(spark, root + "/tables")).update(update_id=update_id)
+spark.stop()
+"""
+
+
+def test_updates_resume_in_a_new_process(spark, scratch):
+    import subprocess
+    import sys
+
+    land = f"{scratch}/landing"
+
+    def run_update(u: int) -> None:
+        subprocess.run([sys.executable, "-c", UPDATE_SCRIPT, scratch, str(u)], check=True, env=os.environ, timeout=900)
+
+    _write(f"{land}/customers", "c1.csv", CUSTOMER_HEADER + '"1","Ann","a@x.com","n","2024-03-01"\n"8","Bad","bad.org","n",\n')
+    _write(f"{land}/products", "p1.csv", PRODUCT_HEADER + '"10","Pen","office","2.50"\n')
+    _write(f"{land}/orders", "o1.csv", ORDER_HEADER + '"100","2024-01-01","1","10","2","x"\n')
+    _write(f"{land}/payments", "y1.csv", PAYMENT_HEADER + '"1000","2024-01-02","5","100","Success","card"\n')
+    run_update(1)
+    _write(f"{land}/customers", "c2.csv", "email,customer_id,customer_name,region,signup_date,loyalty_tier\n" + '"b@x.com","1","Ann B","s","2024-01-01","gold"\n"bad.org","8","Bad","n",,\n')
+    _write(f"{land}/payments", "y2.csv", PAYMENT_HEADER + '"1001","2024-01-03","7","100","FAILED","cash"\n')
+    run_update(2)
+    run_update(3)
+
+    refresh = _refresh(spark, scratch)
+    bronze = refresh.bronze("customers")
+    assert bronze.count() == 4 and "loyalty_tier" in bronze.columns
+    assert _rows(bronze, "customer_id", "loyalty_tier") == [("1", "gold"), ("1", None), ("8", None), ("8", None)]
+    assert _rows(refresh.silver.clean("customers"), "customer_id", "customer_name") == [(1, "ann")]
+    assert refresh.silver.rejected("customers").count() == 2
+    assert _rows(refresh.silver.clean("payments"), "payment_id") == [(1000,), (1001,)]
+    assert refresh.table("gold", "total_revenue").first()[0] == 24.0
