@@ -30,3 +30,21 @@ def mask_email(c: Column) -> Column:
     at = F.instr(c, "@")
     kept = F.concat(c.substr(F.lit(1), F.lit(1)), F.lit("***"), c.substr(at, F.length(c)))
     return F.when(c.isNull(), F.lit(None).cast("string")).when(at > 1, kept).otherwise(F.lit("***"))
+
+
+# The same rule as :func:`mask_email`, as a Spark SQL expression over a parameter ``email``.
+MASK_EMAIL_SQL = (
+    "CASE WHEN email IS NULL THEN NULL WHEN instr(email, '@') > 1 "
+    "THEN concat(substring(email, 1, 1), '***', substring(email, instr(email, '@'))) ELSE '***' END"
+)
+
+
+def register_sql_functions(spark) -> None:
+    """Make ``mask_email(email)`` callable from Spark SQL in this session.
+
+    It is a SQL function (``CREATE TEMPORARY FUNCTION ... RETURN``), which Spark inlines into
+    the plan like any built-in expression, so no Python runs per row.
+    """
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION mask_email(email STRING) RETURNS STRING RETURN {MASK_EMAIL_SQL}"
+    )

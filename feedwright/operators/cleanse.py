@@ -50,3 +50,16 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 def positive_flag(c: Column) -> Column:
     """'valid' if the value is above 0 (NaN counts as above every number), else 'invalid'."""
     return F.when(c > 0, F.lit("valid")).otherwise(F.lit("invalid"))
+
+
+def cast_columns(df: DataFrame, casts: Mapping[str, object]) -> DataFrame:
+    """Type columns in place and keep every other column.
+
+    Each value is a Spark type name (cast with ``try_cast``: bad text becomes NULL, never an
+    error) or a function from Column to Column, such as the strict parsers in
+    :mod:`feedwright.functions`.
+    """
+    typed = {}
+    for name, how in casts.items():
+        typed[name] = how(F.col(name)) if callable(how) else F.col(name).try_cast(how)
+    return df.withColumns(typed)

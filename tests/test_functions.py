@@ -85,3 +85,25 @@ def test_email_flag(spark):
 def test_mask_email(spark):
     values = ["bob@x.com", "x.com", "@.com", "a@@b.net", "é@x.in", "", None]
     assert _apply(spark, mask_email, values) == ["b***@x.com", "***", "***", "a***@@b.net", "é***@x.in", "***", None]
+
+
+def test_mask_email_from_sql_matches_column_function(spark):
+    from feedwright.functions.email import register_sql_functions
+
+    register_sql_functions(spark)
+    values = ["bob@x.com", "x.com", "@.com", "a@@b.net", "é@x.in", "", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    df.createOrReplaceTempView("mask_values")
+    from_sql = [r[0] for r in spark.sql("SELECT mask_email(v) FROM mask_values ORDER BY i").collect()]
+    assert from_sql == _apply(spark, mask_email, values)
+    plan = spark.sql("SELECT mask_email(v) FROM mask_values")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+
+
+def test_cast_columns_keeps_other_columns(spark):
+    from feedwright.operators.cleanse import cast_columns
+
+    df = spark.createDataFrame([("7", "1.5", "x"), ("n/a", "free", "y")], "a string, b string, c string")
+    out = cast_columns(df, {"a": whole_number, "b": "double"})
+    assert out.columns == ["a", "b", "c"]
+    assert [tuple(r) for r in out.collect()] == [(7, 1.5, "x"), (None, None, "y")]
