@@ -36,18 +36,32 @@ def repeated_key_values(dup_texts: DataFrame, parse: Callable[[Column], Column],
     return dup_texts.select(parse(F.col("id_text")).alias(key)).where(F.col(key).isNotNull()).distinct()
 
 
-def membership_flag(df: DataFrame, keys: DataFrame, key: str, flag: str, keys_key: str | None = None) -> DataFrame:
+def membership_flag(
+    df: DataFrame,
+    keys: DataFrame,
+    key: str,
+    flag: str,
+    keys_key: str | None = None,
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """Add boolean ``flag``: does the row's ``key`` equal some key of ``keys``? NULL matches nothing.
 
     ``keys`` is reduced to distinct values first, so the left join never multiplies rows. The join
     is an equi-join that Catalyst plans as a shuffle join, or a broadcast when the key set is
     measured small (statically or by adaptive execution); a hot probe key is split by adaptive
-    skew-join handling.
+    skew-join handling. Given ``hot`` keys (see :mod:`feedwright.operators.joins`), rows of hot
+    keys are flagged by a broadcast join instead and never shuffled.
     """
+    from feedwright.operators.joins import default_salts, salted_join
+
     keys_key = keys_key or key
     marks = keys.select(F.col(keys_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     marks = marks.withColumn(flag, F.lit(True))
-    joined = df.join(marks, df[key] == marks["_k"], "left").drop("_k")
+    if hot is None:
+        joined = df.join(marks, df[key] == marks["_k"], "left")
+    else:
+        joined = salted_join(df, marks, key, "_k", "left", hot, default_salts(df.sparkSession))
+    joined = joined.drop("_k")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.operators.joins import hot_keys
 from feedwright.plans import retail
 from feedwright.sources.csv_feed import CsvOptions
 from feedwright.sources.store import TableStore
@@ -135,7 +136,11 @@ class RetailRefresh:
             "dim_customer": self.silver.scd1().select("customer_id", "customer_name", "email", "region", "signup_date"),
             "dim_products": self.silver.clean("products").select("product_id", "product_name", "category", "price"),
             "dim_payments": self.silver.clean("payments"),
-            "fact_orders": retail.build_fact_orders(self.silver.clean("orders"), self.silver.clean("products")),
+            "fact_orders": retail.build_fact_orders(
+                self.silver.clean("orders"),
+                self.silver.clean("products"),
+                hot_keys(self.silver.clean("orders"), "product_id"),
+            ),
         }
         run_concurrently([lambda n=n, df=df: store.replace(df, "gold", n, version) for n, df in dims.items()])
         fact = store.read_latest("gold", "fact_orders")

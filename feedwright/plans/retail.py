@@ -40,6 +40,7 @@ from feedwright.operators.quality import (
     reasons_column,
     repeated_key_values,
 )
+from feedwright.operators.joins import HOT_KEY_ROWS, default_salts, hot_keys, salted_join
 from feedwright.operators.scd import latest_per_key
 
 # Raw feed columns the pipeline knows about, all text. Files may carry them in any order and may
@@ -186,17 +187,24 @@ def classify_orders(
     clean_customers: DataFrame,
     clean_products: DataFrame,
     orphans: str = "all",
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Prepared orders plus ``_reasons`` and ``_outcome`` ('clean', 'rejected' or 'neither').
 
     With ``orphans='all'`` an order is rejected for unknown parents only when *both* are unknown,
     so an order missing exactly one parent is in neither table; ``orphans='any'`` rejects it.
+    Customers and products with at least ``hot_key_rows`` orders are checked by broadcast
+    instead of a shuffle (``None`` turns the split off).
     """
     if orphans not in ORPHAN_MODES:
         raise ValueError(f"orphans must be one of {ORPHAN_MODES}, got {orphans!r}")
+    hot_customers = hot_products = None
+    if hot_key_rows is not None:
+        hot_customers = hot_keys(prepared, "customer_id", hot_key_rows)
+        hot_products = hot_keys(prepared, "product_id", hot_key_rows)
     df = membership_flag(prepared, repeated, "order_id", "_repeated")
-    df = membership_flag(df, clean_customers, "customer_id", "_customer_known")
-    df = membership_flag(df, clean_products, "product_id", "_product_known")
+    df = membership_flag(df, clean_customers, "customer_id", "_customer_known", hot=hot_customers)
+    df = membership_flag(df, clean_products, "product_id", "_product_known", hot=hot_products)
     missing = (
         F.col("order_id").isNull()
         | F.col("order_date").isNull()
@@ -298,9 +306,10 @@ class RetailModel:
     rejected (see :func:`classify_orders`).
     """
 
-    def __init__(self, feeds: RawFeeds, orphans: str = "all") -> None:
+    def __init__(self, feeds: RawFeeds, orphans: str = "all", hot_key_rows: int | None = HOT_KEY_ROWS) -> None:
         self.feeds = feeds
         self.orphans = orphans
+        self.hot_key_rows = hot_key_rows
 
     # -- preparation ---------------------------------------------------------------------------
     @cached_property
@@ -336,6 +345,7 @@ class RetailModel:
             self.customers_clean,
             self.products_clean,
             self.orphans,
+            self.hot_key_rows,
         )
 
     @cached_property
@@ -435,9 +445,14 @@ class RetailModel:
             "payment_id", "payment_date", "amount", "order_id", "payment_status", "payment_method"
         )
 
+    @cached_property
+    def hot_products(self) -> DataFrame | None:
+        """Products with at least ``hot_key_rows`` prepared orders (a superset of the clean ones)."""
+        return None if self.hot_key_rows is None else hot_keys(self.orders_prepared, "product_id", self.hot_key_rows)
+
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return build_fact_orders(self.orders_clean, self.products_clean)
+        return build_fact_orders(self.orders_clean, self.products_clean, self.hot_products)
 
     @cached_property
     def revenue_lines(self) -> DataFrame:
@@ -447,10 +462,19 @@ class RetailModel:
         return build_masked_customers(self.dim_customer, access, viewer)
 
 
-def build_fact_orders(orders_clean: DataFrame, products_clean: DataFrame) -> DataFrame:
-    """Order fact: each clean order with each clean product row of its product id."""
+def build_fact_orders(orders_clean: DataFrame, products_clean: DataFrame, hot_products: DataFrame | None = None) -> DataFrame:
+    """Order fact: each clean order with each clean product row of its product id.
+
+    With ``hot_products`` (see :func:`feedwright.operators.joins.hot_keys`), orders of those
+    products are joined by broadcast and the rest by a salted shuffle join.
+    """
     prices = products_clean.select(F.col("product_id").alias("_pid"), F.col("price").alias("unit_price"))
-    joined = orders_clean.join(prices, orders_clean["product_id"] == prices["_pid"], "inner")
+    if hot_products is None:
+        joined = orders_clean.join(prices, orders_clean["product_id"] == prices["_pid"], "inner")
+    else:
+        joined = salted_join(
+            orders_clean, prices, "product_id", "_pid", "inner", hot_products, default_salts(orders_clean.sparkSession)
+        )
     return joined.select(
         "order_id",
         "order_date",

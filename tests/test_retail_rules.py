@@ -180,3 +180,33 @@ def test_access_check_never_null(spark):
     assert tuple(access_check(access, "other").first()) == ("other", False)
     empty = spark.createDataFrame([], "email string")
     assert tuple(access_check(empty, "x@y.com").first()) == ("x@y.com", False)
+
+
+def test_hot_key_split_gives_the_same_orders(spark):
+    from feedwright.operators.joins import hot_keys, salted_join
+
+    feeds = _star(spark)
+    plain = RetailModel(feeds)
+    split = retail.classify_orders(
+        plain.orders_prepared, retail.repeated_ids(feeds.orders, "order_id"), plain.customers_clean, plain.products_clean,
+        hot_key_rows=2,
+    )
+    unsplit = retail.classify_orders(
+        plain.orders_prepared, retail.repeated_ids(feeds.orders, "order_id"), plain.customers_clean, plain.products_clean,
+        hot_key_rows=None,
+    )
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, unsplit.collect()))
+    fact_split = retail.build_fact_orders(plain.orders_clean, plain.products_clean, hot_keys(plain.orders_clean, "product_id", 1))
+    fact_plain = retail.build_fact_orders(plain.orders_clean, plain.products_clean, None)
+    assert sorted(map(repr, fact_split.collect())) == sorted(map(repr, fact_plain.collect()))
+    assert [r["_hot"] for r in hot_keys(plain.orders_prepared, "customer_id", 4).collect()] == [1]
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    right = spark.createDataFrame([(1, "x"), (3, "y")], "k2 int, w string")
+    out = salted_join(left, right, "k", "k2", "left", hot_keys(left, "k", 2), 4)
+    inner = salted_join(left, right, "k", "k2", "inner", hot_keys(left, "k", 2), 4)
+    assert sorted(map(repr, inner.select("k", "v", "w").collect())) == sorted(
+        map(repr, left.join(right, left["k"] == right["k2"], "inner").select("k", "v", "w").collect())
+    )
+    assert sorted(map(repr, out.select("k", "v", "w").collect())) == sorted(
+        map(repr, left.join(right, left["k"] == right["k2"], "left").select("k", "v", "w").collect())
+    )
