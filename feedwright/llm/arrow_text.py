@@ -110,9 +110,9 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
         if stop - start >= width:
             yield np.unique(rolled[start : stop - width + 1])
         elif stop > start:
-            whole = np.uint64(stop - start)
-            for word in words[start:stop]:
-                whole = mix(np.array([whole * _SHINGLE_BASE + word], dtype=np.uint64))[0]
-            yield np.array([whole], dtype=np.uint64)
+            whole = np.array([stop - start], dtype=np.uint64)
+            for word in range(start, stop):
+                whole = mix(whole * _SHINGLE_BASE + words[word : word + 1])
+            yield whole
         else:
             yield np.zeros(0, dtype=np.uint64)

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.llm.fingerprints import neighbour_fingerprints
 from feedwright.llm.line_dedup import drop_shared_lines
 from feedwright.llm.mixing import mix_sources, source_rates
+from feedwright.llm.near_copies import near_copy_groups
 from feedwright.llm.packing import pack_pieces, token_pieces
 from feedwright.llm.quality_classifier import judge_quality
 from feedwright.llm.quality_rules import judge_by_rules
@@ -72,3 +74,13 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance to be of good quality, from its text, its source and the source's section."""
     return judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of distinct five-word shingles and the group of near copies it belongs to."""
+    return near_copy_groups(_table(spark, folder, "documents"))
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced version, and their likeness to each other and the next."""
+    return neighbour_fingerprints(_table(spark, folder, "documents"))
