@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm.fingerprints import neighbour_fingerprints
+from feedwright.llm.language_model import score_texts
 from feedwright.llm.line_dedup import drop_shared_lines
 from feedwright.llm.mixing import mix_sources, source_rates
 from feedwright.llm.near_copies import near_copy_groups
@@ -31,7 +32,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer() -> str:
+def default_tokenizer() -> str:
+    """The byte-level vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -43,14 +45,14 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens: one row for each piece and its place."""
-    return pack_pieces(token_pieces(_table(spark, folder, "documents"), _tokenizer()))
+    return pack_pieces(token_pieces(_table(spark, folder, "documents"), default_tokenizer()))
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as binary token shards and reads every document's place and checksum back."""
     docs, path = _table(spark, folder, "documents"), new_shared_dir(spark, "token-shards")
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return read_token_shards(spark, write_token_shards(docs, path, _tokenizer(), end_id=2, shards=shards), path)
+    return read_token_shards(spark, write_token_shards(docs, path, default_tokenizer(), end_id=2, shards=shards), path)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +86,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a half-replaced version, and their likeness to each other and the next."""
     return neighbour_fingerprints(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a byte model learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_texts(_table(spark, folder, "documents"), held_out)
