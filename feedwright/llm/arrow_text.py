@@ -101,6 +101,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     """For each text the sorted distinct hashes of its word shingles; a shorter text is one shingle."""
+    _, offsets = text_bytes(texts)
+    start = 0
+    while start < len(texts):  # few texts at a time, as hashes take more room than text
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + WINDOW_BYTES, side="right")) - 1)
+        yield from _shingle_sets(texts.slice(start, stop - start), width)
+        start = stop
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     words, bounds = word_hashes(texts)
     rolled = np.zeros(max(len(words) - width + 1, 0), dtype=np.uint64)
     for step in range(width):

@@ -127,7 +127,12 @@ def _describe(width: int, similarity: float):
 
 
 def _sign(width: int, similarity: float, often):
-    """``signature``, ``node`` and whether the signature is known to be frequent, once for each node of a batch."""
+    """``part`` and ``node``, once for each node of a batch.
+
+    ``part`` is the signature; for one known to be frequent, it is the node, and ``frequent`` is the signature.
+    So no task gets all rows of a frequent signature. 48 bits of a signature go on: few enough to move cheaply, and
+    a clash costs a comparison only.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = often.value
@@ -139,32 +144,30 @@ def _sign(width: int, similarity: float, often):
             if seen:
                 found = np.concatenate(list(seen.values()))
                 nodes = np.repeat(np.array(list(seen), np.int64), [len(s) for s in seen.values()])
+                often_found = np.isin(found, known[0])
+                found = (found >> np.uint64(16)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(nodes), pa.array(np.isin(found, known[0]))],
-                    ["signature", "node", "frequent"],
+                    [pa.array(np.where(often_found, nodes, found)), pa.array(nodes), pa.array(found, mask=~often_found)],
+                    ["part", "node", "frequent"],
                 )
 
     return run
 
 
-def _sets(width: int):
+def _with_node(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for s in shingle_sets(batch["text"], width) if len(s)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["node", "shingles"],
-            )
+            nodes = [_node(s) if len(s) else None for s in shingle_sets(batch["text"], width)]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), batch["text"]], ["node", "text"])
 
     return run
 
 
-def _similar(similarity: float):
+def _similar(width: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for one, other in zip(batch["one"], batch["other"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
+            for x, y in zip(shingle_sets(batch["one"], width), shingle_sets(batch["other"], width)):
                 both = np.sort(np.concatenate([x, y]))
                 same = np.count_nonzero(both[1:] == both[:-1])
                 keep.append(same >= similarity * (len(both) - same) - 1e-9)
@@ -200,14 +203,12 @@ def near_copy_groups(docs: DataFrame, similarity: float = 0.75, width: int = 5)
     )
     often = sorted((s % (1 << 64), int(math.log2(c))) for s, c in often)
     known = spark.sparkContext.broadcast((np.array([s for s, _ in often], np.uint64), np.array([c for _, c in often])))
-    signed = texts.mapInArrow(_sign(width, similarity, known), "signature long, node long, frequent boolean")
+    signed = texts.mapInArrow(_sign(width, similarity, known), "part long, node long, frequent long")
     # Frequent signatures are shared for certain; of the others, those with one node only go.
-    dealt = F.when(F.col("frequent"), F.col("node")).otherwise(F.col("signature"))
-    ends = signed.withColumn("_dealt", dealt).selectExpr(
-        "signature", "node", "frequent",
-        "min(node) over (partition by _dealt, frequent) as low", "max(node) over (partition by _dealt, frequent) as high",
+    ends = signed.selectExpr("*", "min(node) over (partition by part) as low", "max(node) over (partition by part) as high")
+    buckets = checkpointed(
+        ends.where("frequent is not null or low < high").select(F.coalesce("frequent", "part").alias("signature"), "node").distinct()
     )
-    buckets = checkpointed(ends.where("frequent or low < high").select("signature", "node").distinct())
     nodes = checkpointed(
         described.where("node is not null").groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.max("parity").alias("parity"))
@@ -223,28 +224,30 @@ def near_copy_groups(docs: DataFrame, similarity: float = 0.75, width: int = 5)
         pairs = checkpointed(pairs.select("a", "b"))
         wanted = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id").distinct())
         few = wanted.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-        sets = texts.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles binary")
-        one, other = (sets.select(F.col("node").alias(n), F.col("shingles").alias(s)) for n, s in (("a", "one"), ("b", "other")))
-        return checkpointed(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_similar(similarity), "a long, b long"))
+        sets = texts.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi").mapInArrow(_with_node(width), "node long, text string")
+        one, other = (sets.select(F.col("node").alias(n), F.col("text").alias(s)) for n, s in (("a", "one"), ("b", "other")))
+        return checkpointed(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_similar(width, similarity), "a long, b long"))
 
     def separate(links: DataFrame) -> DataFrame:
-        """The buckets that hold nodes of several parts, with each node's part."""
-        roots = connected_components(links)
-        placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        """The buckets that hold nodes of several parts, with each node's part; pairs on their own are settled."""
+        placed = crowded.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
         several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         return checkpointed(placed.join(several.select("signature"), "signature"))
 
-    pivots = buckets.groupBy("signature").agg(F.min("node").alias("a"))
-    stars = buckets.join(pivots, "signature").where("a <> node").select("a", F.col("node").alias("b")).distinct()
+    pivots = buckets.groupBy("signature").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("nodes"))
+    starred = checkpointed(buckets.join(pivots, "signature"))
+    crowded = starred.where("nodes > 2").select("signature", "node")
+    stars = starred.where("a <> node").select("a", F.col("node").alias("b")).distinct()
     links = verified(with_ends(stars).where(_may_link(similarity)))
-    for round_ in range(2):
-        apart = separate(links)
-        pivots = apart.groupBy("signature").agg(F.count(F.lit(1)).alias("nodes"), F.array(*(
-            F.min_by(F.struct("node", "root"), F.xxhash64(F.lit(_PIVOTS * round_ + i), "node")) for i in range(_PIVOTS)
-        )).alias("pivots")).where(f"nodes > {_PIVOTS}")
-        stars = apart.join(pivots, "signature").select("node", "root", F.explode("pivots").alias("pivot")).where("root <> pivot.root")
-        stars = stars.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
-        links = checkpointed(links.unionByName(verified(with_ends(stars).where(_may_link(similarity)))).distinct())
+
+    apart = separate(links)
+    pivots = apart.groupBy("signature").agg(F.count(F.lit(1)).alias("nodes"), F.array(*(
+        F.min_by(F.struct("node", "root"), F.xxhash64(F.lit(i), "node")) for i in range(_PIVOTS)
+    )).alias("pivots")).where(f"nodes > {_PIVOTS}")
+    stars = apart.join(pivots, "signature").select("node", "root", F.explode_outer("pivots").alias("pivot")).where("root <> pivot.root")
+    stars = stars.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+    links = checkpointed(links.unionByName(verified(with_ends(stars).where(_may_link(similarity)))).distinct())
+
     apart = separate(links).join(nodes.drop("doc_id"), "node")
     one, other = (apart.select("signature", *(F.col(c).alias(f"{end}_{c}") for c in ("node", "root", "size", "parity"))) for end in ("a", "b"))
     rest = one.join(other, (one["signature"] == other["signature"]) & (F.col("a_root") < F.col("b_root")) & _may_link(similarity))
