@@ -627,7 +627,7 @@ def revenue_by_channel(orders_clean: DataFrame, products_clean: DataFrame, dim_p
     taken from the clean order, since the fact table's fixed projection does not carry it.
     """
     products = products_clean.select(F.col("product_id").alias("_pid"))
-    orders = orders_clean.select("order_id", "product_id", "quantity", F.coalesce(F.col("channel"), F.lit("unknown")).alias("channel"))
+    orders = orders_clean.select("order_id", "product_id", "quantity", F.coalesce(F.lower(F.trim("channel")), F.lit("unknown")).alias("channel"))
     fact = orders.join(products, orders["product_id"] == products["_pid"], "inner")
     pays = dim_payments.select(F.col("order_id").alias("_oid"), "amount")
     lines = fact.join(pays, fact["order_id"] == pays["_oid"], "inner")

@@ -369,7 +369,7 @@ QUALITY_SPLIT_SUMMARY_SQL = _with(
 )
 
 REVENUE_BY_CHANNEL_SQL = _with(
-    """SELECT coalesce(o.channel, 'unknown') AS channel, CAST(count(*) AS BIGINT) AS pairs,
+    """SELECT coalesce(lower(trim(o.channel, ' ')), 'unknown') AS channel, CAST(count(*) AS BIGINT) AS pairs,
          sum(y.amount * o.quantity) AS total_revenue
        FROM orders_clean o JOIN products_clean p ON p.product_id = o.product_id
        JOIN dim_payments y ON y.order_id = o.order_id

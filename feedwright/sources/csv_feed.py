@@ -27,7 +27,7 @@ from functools import reduce
 from urllib.parse import urlparse
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -166,6 +166,11 @@ def bronze_schema(columns: Sequence[str]) -> StructType:
     return StructType(fields)
 
 
+def _decoded(location: str) -> Column:
+    """A file's name or path as written, not as a web address (``a b.csv``, not ``a%20b.csv``)."""
+    return F.url_decode(F.replace(F.col(location), F.lit("+"), F.lit("%2B")))
+
+
 def read_by_header(
     spark: SparkSession,
     files: Sequence[tuple[str, Sequence[str]]],
@@ -188,8 +193,8 @@ def read_by_header(
         df = spark.read.schema(schema).options(**options.reader_options()).csv(paths)
         df = df.select(
             *[F.col(f"`{c}`") for c in header],
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_path").alias("file_path"),
+            _decoded("_metadata.file_name").alias("file_name"),
+            _decoded("_metadata.file_path").alias("file_path"),
             F.current_timestamp().alias("file_timestamp"),
             F.col(RESCUED),
         )

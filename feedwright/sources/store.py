@@ -201,8 +201,9 @@ class TableStore:
         db = self.database(layer)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{db}'")
         name = f"{db}.{table}"
-        self.spark.sql(f"DROP VIEW IF EXISTS {name}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.spark.catalog.tableExists(name):
+            kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {name}")
         if paths is not None:
             cols = ", ".join(f"`{c}`" for c in df.columns)
             parts = [f"SELECT {cols} FROM parquet.`{p}`" for p in paths] or [f"SELECT {cols} FROM (SELECT 1) WHERE false"]

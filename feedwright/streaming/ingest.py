@@ -40,6 +40,10 @@ def read_bronze(store: TableStore, feed: CsvFeed, keep_batch: bool = False) -> D
     return store.read_appended("bronze", feed.table, bronze_schema(columns), keep_batch=keep_batch)
 
 
+#: A file counts as new whatever its date, so late and copied files land too.
+KEEP_ALL_FILES = "36500d"
+
+
 def ingest_feed(
     spark: SparkSession,
     store: TableStore,
@@ -61,7 +65,8 @@ def ingest_feed(
     paths = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", "*.{csv,CSV}")
+        .option("maxFileAge", KEEP_ALL_FILES)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .load(feed.input_dir)
         .select("path")

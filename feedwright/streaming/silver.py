@@ -32,7 +32,7 @@ from feedwright.operators.quality import duplicate_key_texts, repeated_key_value
 from feedwright.operators.scd import scd1_merge
 from feedwright.plans import retail
 from feedwright.sources.store import BATCH_COLUMN, TableStore
-from feedwright.streaming.ingest import CsvFeed, read_bronze
+from feedwright.streaming.ingest import KEEP_ALL_FILES, CsvFeed, read_bronze
 
 UPDATE_COLUMN = "update_id"
 
@@ -170,7 +170,7 @@ class SilverJobs:
                 clean = mine.where(F.col("outcome") == "clean")
             store.append(clean.select(*cols), "silver", spec.clean_table, epoch_id)
 
-        stream = self.spark.readStream.schema(source_schema).parquet(bronze_path)
+        stream = self.spark.readStream.option("maxFileAge", KEEP_ALL_FILES).schema(source_schema).parquet(bronze_path)
         query = (
             stream.writeStream.foreachBatch(judge)
             .option("checkpointLocation", store.state_path("checkpoints", "silver", spec.clean_table))
@@ -193,7 +193,7 @@ class SilverJobs:
         schema = self.verdict_schema(spec)
         cols = self.prepared_schema(spec).fieldNames()
         source_schema = _schema_with(schema, StructField(BATCH_COLUMN, IntegerType()))
-        verdicts = self.spark.readStream.schema(source_schema).parquet(verdict_path)
+        verdicts = self.spark.readStream.option("maxFileAge", KEEP_ALL_FILES).schema(source_schema).parquet(verdict_path)
         rejects = verdicts.where(F.col("outcome") == "rejected").select(*cols).dropDuplicates()
         query = (
             rejects.writeStream.foreachBatch(lambda df, epoch_id: store.append(df, "silver", spec.rejected_table, epoch_id))
@@ -230,7 +230,7 @@ class SilverJobs:
             if not store.files.exists(f"{target}/_SUCCESS"):
                 out.write.partitionBy(SCD_BUCKET).mode("append").parquet(target)
 
-        stream = self.spark.readStream.schema(source_schema).parquet(clean_path)
+        stream = self.spark.readStream.option("maxFileAge", KEEP_ALL_FILES).schema(source_schema).parquet(clean_path)
         query = (
             stream.writeStream.foreachBatch(upsert)
             .option("checkpointLocation", store.state_path("checkpoints", "silver", table))

@@ -42,6 +42,7 @@ def test_decimal_number(spark):
 
 def test_strict_date(spark):
     out = _apply(spark, strict_date, ["2024-01-05", "2024-1-5", "05/01/2024", "bad", "0000-00-00", "2024-02-30", " 2024-01-05", None])
+    assert _apply(spark, strict_date, ["2024-01-05\n"]) == [None]
     assert out == [dt.date(2024, 1, 5)] + [None] * 7
 
 

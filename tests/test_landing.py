@@ -60,6 +60,28 @@ def test_rerun_adds_nothing_and_resume_reads_new_files_once(spark, scratch):
     assert _rows(read_bronze(store, feed), "k") == [("1",), ("2",), ("3",)]
 
 
+def test_old_files_and_names_with_spaces_land(spark, scratch):
+    feed = CsvFeed("things", f"{scratch}/landing/things", "things_raw", ("k",))
+    store = TableStore(spark, f"{scratch}/tables")
+    _write(feed.input_dir, "new.csv", "k\n1\n")
+    ingest_feed(spark, store, feed)
+    _write(feed.input_dir, "a b+c.CSV", "k\n2\n")
+    old = os.path.getmtime(os.path.join(_local(feed.input_dir), "new.csv")) - 30 * 86_400
+    os.utime(os.path.join(_local(feed.input_dir), "a b+c.CSV"), (old, old))
+    ingest_feed(spark, store, feed)
+    assert _rows(read_bronze(store, feed), "k", "file_name") == [("1", "new.csv"), ("2", "a b+c.CSV")]
+
+
+def test_a_table_and_a_view_register_again(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables", environment="again")
+    rows = spark.range(3)
+    store.replace(rows, "gold", "numbers", 1)
+    for _ in range(2):
+        assert spark.table(store.register("gold", "numbers", rows)).count() == 3
+        paths = [f"{store.path('gold', 'numbers')}/version=1"]
+        assert spark.table(store.register("gold", "listed", rows, paths)).count() == 3
+
+
 def test_quoting_spaces_and_rescued_lines(spark, scratch):
     feed = CsvFeed("names", f"{scratch}/landing/names", "names_raw", ("id", "name"))
     store = TableStore(spark, f"{scratch}/tables")
