@@ -28,9 +28,20 @@ _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, one to one."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting integers takes less time than the hash table of ``np.unique``."""
+    values = np.sort(values)
+    first = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -117,7 +128,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     rolled = mix(rolled)
     for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if stop - start >= width:
-            yield np.unique(rolled[start : stop - width + 1])
+            yield sorted_distinct(rolled[start : stop - width + 1])
         elif stop > start:
             whole = np.array([stop - start], dtype=np.uint64)
             for word in range(start, stop):

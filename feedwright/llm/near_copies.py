@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.arrow_text import mix, shingle_sets
+from feedwright.llm.arrow_text import mix, shingle_sets, sorted_distinct
 from feedwright.llm.components import connected_components
 from feedwright.llm.storage import BROADCAST_ROWS, checkpointed
 
@@ -35,12 +35,17 @@ _PARITY_WORDS = 8
 _PIVOTS = 8
 
 
-def _segments(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+def _elements(shingles: np.ndarray) -> np.ndarray:
+    """What each shingle adds to the hash of a set or segment."""
+    return mix(shingles + np.uint64(1))
+
+
+def _segments(shingles: np.ndarray, elements: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the filled segments start in a sorted set, and their signatures."""
     count = np.uint64(max(1, _BAND ** (band + 1) * 45 // 100))
     segment = ((shingles >> np.uint64(32)) * count) >> np.uint64(32)
     starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-    return starts, np.add.reduceat(mix(shingles + np.uint64(1)), starts)
+    return starts, np.add.reduceat(elements, starts)
 
 
 def _bands(size: int, similarity: float) -> list[int]:
@@ -49,15 +54,19 @@ def _bands(size: int, similarity: float) -> list[int]:
     return [band, band - 1] if band and size * similarity < _BAND**band else [band]
 
 
-def signatures(shingles: np.ndarray, similarity: float, often: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def signatures(
+    shingles: np.ndarray, similarity: float, often: tuple[np.ndarray, np.ndarray], elements: np.ndarray | None = None
+) -> np.ndarray:
     """Signatures of a sorted set, of which it shares one with every set of at least that similarity.
 
-    ``often`` holds frequent signatures, sorted, and how frequent each is.
+    ``often`` holds frequent signatures, sorted, and how frequent each is. ``elements`` saves time where
+    the shingles' hashes are known.
     """
+    elements = _elements(shingles) if elements is None else elements
     found = []
     most = math.floor(len(shingles) * (1 - similarity) / similarity + 1e-9)  # differences to hide at most
     for band in _bands(len(shingles), similarity):
-        starts, contents = _segments(shingles, band)
+        starts, contents = _segments(shingles, elements, band)
         sizes = np.diff(np.append(starts, len(shingles)))
         salt = np.uint64(2 * band)
         exact = mix(contents + salt)
@@ -69,16 +78,16 @@ def signatures(shingles: np.ndarray, similarity: float, often: tuple[np.ndarray,
         elif len(exact) <= most:
             owner = np.repeat(np.arange(len(starts)), sizes)
             several = sizes[owner] > 1
-            found.append(mix((contents[owner] - mix(shingles + np.uint64(1)))[several] + salt))
+            found.append(mix((contents[owner] - elements)[several] + salt))
             if len(exact) + np.count_nonzero(sizes > 1) <= most:
                 found.append(mix(shingles + salt + np.uint64(1)))
         found.append(exact)
-    return np.unique(np.concatenate(found))
+    return sorted_distinct(np.concatenate(found))
 
 
-def _node(shingles: np.ndarray) -> int:
+def _node(elements: np.ndarray) -> int:
     """One 64-bit number for a set."""
-    return int(mix(np.add.reduce(mix(shingles)) + np.array([len(shingles)], np.uint64)).view(np.int64)[0])
+    return int(mix(np.add.reduce(elements) + np.array([len(elements)], np.uint64)).view(np.int64)[0])
 
 
 def _parity(shingles: np.ndarray) -> list[int]:
@@ -98,11 +107,12 @@ def _describe(width: int, similarity: float):
                 if not len(shingles):
                     rows.append((None, 0, None))
                     continue
-                node = _node(shingles)
+                elements = _elements(shingles)
+                node = _node(elements)
                 rows.append((node, len(shingles), _parity(shingles)))
                 if node not in seen:
                     seen[node] = np.concatenate([
-                        mix(_segments(shingles, band)[1] + np.uint64(2 * band)) for band in _bands(len(shingles), similarity)
+                        mix(_segments(shingles, elements, band)[1] + np.uint64(2 * band)) for band in _bands(len(shingles), similarity)
                     ])
             if not rows:
                 continue
@@ -139,8 +149,9 @@ def _sign(width: int, similarity: float, often):
         for batch in batches:
             seen = {}
             for shingles in shingle_sets(batch["text"], width):
-                if len(shingles) and (node := _node(shingles)) not in seen:
-                    seen[node] = signatures(shingles, similarity, known)
+                elements = _elements(shingles)
+                if len(shingles) and (node := _node(elements)) not in seen:
+                    seen[node] = signatures(shingles, similarity, known, elements)
             if seen:
                 found = np.concatenate(list(seen.values()))
                 nodes = np.repeat(np.array(list(seen), np.int64), [len(s) for s in seen.values()])
@@ -157,7 +168,7 @@ def _sign(width: int, similarity: float, often):
 def _with_node(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = [_node(s) if len(s) else None for s in shingle_sets(batch["text"], width)]
+            nodes = [_node(_elements(s)) if len(s) else None for s in shingle_sets(batch["text"], width)]
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), batch["text"]], ["node", "text"])
 
     return run
