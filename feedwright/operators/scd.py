@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,19 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], sequence: str) -> D
 def scd1_merge(current: DataFrame, changes: DataFrame, keys: str | Sequence[str], sequence: str) -> DataFrame:
     """Apply a batch of changes to the current state; a late, older change never wins."""
     return latest_per_key(current.unionByName(changes, allowMissingColumns=True), keys, sequence)
+
+
+def history_merge(history: DataFrame, changes: DataFrame, key: str, sequence: str, tie: str) -> DataFrame:
+    """Every state of each key with its period of validity (SCD type 2), after applying ``changes``.
+
+    A state is a key and a value of ``sequence``; NULL is one value, before all others. ``valid_to`` is the
+    key's next later value, NULL for the last state, which alone has ``is_current``. A state that arrives
+    late takes its place and ends the one before it. Of different rows for one state, the one with the
+    greatest ``tie`` and then other columns stays, so neither order nor repeats of changes matter.
+    ``history`` is an earlier result or an empty table. Periods are set per key after rows of the same
+    state are combined, so a task holds at most one row per value of ``sequence`` for a key.
+    """
+    known = history.drop("valid_to", "is_current")
+    states = latest_per_key(known.unionByName(changes, allowMissingColumns=True), [key, sequence], tie)
+    following = F.lead(sequence).over(Window.partitionBy(key).orderBy(F.asc_nulls_first(sequence)))
+    return states.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())

@@ -107,17 +107,24 @@ def customer_scd1(spark: SparkSession, feed_dir: str) -> DataFrame:
     return model(spark, feed_dir).customer_scd1
 
 
-def scd1_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Latest state per customer from the valid change feed: repeated ids act as updates."""
-    from pyspark.sql import functions as F
+def cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return retail.cohort_retention(model(spark, feed_dir).fact_orders)
 
-    from feedwright.operators.scd import latest_per_key
 
-    prepared = model(spark, feed_dir).customers_prepared
-    valid = prepared.where(
+def customer_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Valid customer rows as a feed of changes: repeated ids are later states of the same customer."""
+    from pyspark.sql import functions as F
+
+    return model(spark, feed_dir).customers_prepared.where(
         (F.col("email_valid") == "valid") & F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull()
     )
-    return latest_per_key(valid, "customer_id", "signup_date")
+
+
+def scd1_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Latest state per customer from the valid change feed: repeated ids act as updates."""
+    from feedwright.operators.scd import latest_per_key
+
+    return latest_per_key(customer_changes(spark, feed_dir), "customer_id", "signup_date")
 
 
 def duplicate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:

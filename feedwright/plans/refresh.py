@@ -165,10 +165,14 @@ class RetailRefresh:
         return version
 
     def update(self, update_id: int = 0) -> None:
-        """One triggered update: bronze, silver (customers and products, orders, payments, SCD1), gold."""
+        """One triggered update: bronze, silver (customers and products, orders, payments, SCD1), gold.
+
+        The catalog names of the gold tables show the new rows afterwards.
+        """
         self.land()
         self.refresh_silver(update_id)
         self.refresh_gold()
+        self.register_all(("gold",))
 
     # -- reading the stored datasets -------------------------------------------------------------
     def bronze(self, feed: str) -> DataFrame:
@@ -204,11 +208,13 @@ class RetailRefresh:
         ]
         return reduce(lambda a, b: a.unionByName(b), frames)
 
-    def register_all(self) -> list[str]:
-        """Register every stored dataset in the catalog as ``<database>.<table>``."""
+    def register_all(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> list[str]:
+        """Register every stored dataset of ``layers`` in the catalog as ``<database>.<table>``."""
         self.store.create_databases()
         names = []
         for layer, name in self.datasets():
+            if layer not in layers:
+                continue
             paths = None
             if (layer, name) == ("silver", "customer_scd1"):
                 paths = list(self.silver._scd_bucket_paths(name).values())

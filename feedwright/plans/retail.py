@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions import (
@@ -620,6 +620,29 @@ def multi_payment_orders(fact: DataFrame, dim_payments: DataFrame) -> DataFrame:
     return per_order.join(fact_ids, per_order["order_id"] == fact_ids["_oid"], "left_semi")
 
 
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again, by months since then.
+
+    Orders are first counted per customer and month, so a customer with very many orders is a few rows
+    by the time customers are told apart. Every customer of a cohort orders in its first month, so that
+    month's customers are the cohort's size.
+    """
+    month = F.trunc("order_date", "month")
+    active = fact.groupBy("customer_id", month.alias("month")).agg(F.count(F.lit(1)).alias("orders"))
+    active = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    months = active.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"))
+    first = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers")))
+    months = months.withColumn("cohort_size", first.over(Window.partitionBy("cohort")))
+    return months.select(
+        month_label(F.col("cohort")).alias("cohort"),
+        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "cohort_size",
+        "customers",
+        "orders",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def revenue_by_channel(orders_clean: DataFrame, products_clean: DataFrame, dim_payments: DataFrame) -> DataFrame:
     """Revenue per order channel, the column orders gained in later files ('unknown' before it).
 

@@ -376,6 +376,18 @@ REVENUE_BY_CHANNEL_SQL = _with(
        GROUP BY 1"""
 )
 
+COHORT_RETENTION_SQL = _with(
+    """SELECT strftime(c.first, '%Y-%m') AS cohort, CAST(date_diff('month', c.first, f.order_date) AS INTEGER) AS months_since,
+         s.n AS cohort_size, count(DISTINCT f.customer_id) AS customers, count(*) AS orders,
+         count(DISTINCT f.customer_id) / s.n AS retention
+       FROM fact_orders f
+       JOIN (SELECT customer_id, date_trunc('month', min(order_date)) AS first FROM fact_orders GROUP BY 1) c
+         ON c.customer_id = f.customer_id
+       JOIN (SELECT first, count(*) AS n FROM (SELECT date_trunc('month', min(order_date)) AS first FROM fact_orders
+             GROUP BY customer_id) GROUP BY 1) s ON s.first = c.first
+       GROUP BY c.first, 2, s.n"""
+)
+
 
 def _reason_rows(feed: str, source: str, cols: str, pairs: tuple[tuple[str, str], ...]) -> str:
     return (

@@ -35,6 +35,7 @@ from feedwright.sources.store import BATCH_COLUMN, TableStore
 from feedwright.streaming.ingest import KEEP_ALL_FILES, CsvFeed, read_bronze
 
 UPDATE_COLUMN = "update_id"
+ROW_HASH = "_row_hash"
 
 
 def repeated_ids_at(bronze_now: DataFrame, batch_raw: DataFrame, key: str) -> DataFrame:
@@ -183,8 +184,9 @@ class SilverJobs:
         """Append each distinct rejected row once, across all updates and restarts.
 
         A stream over the stored verdicts keeps every rejected row ever seen in the streaming
-        state store (``dropDuplicates`` over all prepared columns, no watermark), so each update
-        looks up only its own new rejects instead of re-reading the whole rejected table.
+        state store (``dropDuplicates``, no watermark), so each update looks up only its own new
+        rejects instead of re-reading the whole rejected table. A row is known by a hash of its
+        non-NULL fields and their names, so the state stays valid when the feed gains a column.
         """
         spec = self.specs()[name]
         store = self.store
@@ -194,9 +196,17 @@ class SilverJobs:
         cols = self.prepared_schema(spec).fieldNames()
         source_schema = _schema_with(schema, StructField(BATCH_COLUMN, IntegerType()))
         verdicts = self.spark.readStream.option("maxFileAge", KEEP_ALL_FILES).schema(source_schema).parquet(verdict_path)
-        rejects = verdicts.where(F.col("outcome") == "rejected").select(*cols).dropDuplicates()
+        fields = F.sha2(F.to_json(F.struct(*cols)), 256)
+        rejects = verdicts.where(F.col("outcome") == "rejected").select(*cols, fields.alias(ROW_HASH)).dropDuplicates([ROW_HASH])
+
+        def add(batch: DataFrame, epoch_id: int) -> None:
+            batch = batch.drop(ROW_HASH)
+            if not store.append(batch, "silver", spec.rejected_table, epoch_id):
+                # Written before a stop that came too early to record it: the state still has to learn the rows.
+                batch.write.format("noop").mode("overwrite").save()
+
         query = (
-            rejects.writeStream.foreachBatch(lambda df, epoch_id: store.append(df, "silver", spec.rejected_table, epoch_id))
+            rejects.writeStream.foreachBatch(add)
             .option("checkpointLocation", store.state_path("checkpoints", "silver", spec.rejected_table))
             .trigger(availableNow=True)
             .start()

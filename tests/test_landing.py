@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.scd import scd1_merge
 from feedwright.plans.refresh import RetailRefresh
+from feedwright.plans.stored_tables import apply_customer_changes
 from feedwright.sources.store import TableStore
 from feedwright.streaming.ingest import CsvFeed, ingest_feed, learned_schema, read_bronze
 
@@ -136,6 +137,49 @@ def test_past_verdicts_stand_across_updates(spark, scratch):
     assert third.table("gold", "total_revenue").first()[0] == 5.0
 
 
+def test_a_new_column_reaches_silver_and_rejects_stay_distinct(spark, scratch):
+    """The second update's customers have a column that nothing announced."""
+    store = TableStore(spark, f"{scratch}/tables")
+    landing = f"{scratch}/landing"
+    header = "customer_id,customer_name,email,region,signup_date"
+    _write(f"{landing}/customers", "c1.csv", f"{header}\n1,Ann,a@x.com,eu,2023-01-01\n,Bo,b@x.com,eu,2023-01-01\n")
+
+    def update():
+        silver = RetailRefresh(spark, landing, store).silver
+        ingest_feed(spark, store, silver.feeds["customers"])
+        silver.refresh("customers")
+        silver.refresh_rejected("customers")
+        return silver
+
+    update()
+    _write(
+        f"{landing}/customers", "c2.csv",
+        f"{header},phone\n2,Cy,c@x.com,eu,2023-01-01, 12 \n,Bo,b@x.com,eu,2023-01-01,\n,Bo,b@x.com,eu,2023-01-01,34\n",
+    )
+    silver = update()
+    assert _rows(silver.clean("customers"), "customer_id", "phone") == [(1, None), (2, " 12 ")]
+    assert _rows(silver.rejected("customers"), "customer_name", "phone") == [("bo", "34"), ("bo", None)]
+
+
+def test_customer_history_places_late_states(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    schema = "customer_id int, customer_name string, signup_date date"
+
+    def states(*rows):
+        frame = spark.createDataFrame([(1, n, d) for n, d in rows], "customer_id int, customer_name string, day string")
+        return frame.selectExpr("customer_id", "customer_name", "cast(day AS date) AS signup_date").to(
+            spark.createDataFrame([], schema).schema
+        )
+
+    apply_customer_changes(store, states(("old", "2023-01-01"), ("new", "2023-09-01")))
+    for _ in range(2):
+        history = apply_customer_changes(store, states(("late", "2023-05-01"), ("undated", None)))
+    found = {r["customer_name"]: (str(r["valid_to"]), r["is_current"]) for r in history.collect()}
+    assert history.count() == 4 and found == {
+        "undated": ("2023-01-01", False), "old": ("2023-05-01", False), "late": ("2023-09-01", False), "new": ("None", True)
+    }
+
+
 def test_scd1_late_older_change_never_wins(spark):
     schema = "customer_id int, name string, signup_date date"
     march = spark.createDataFrame([(1, "march", None)], schema).withColumn("signup_date", F.lit("2024-03-01").cast("date"))
