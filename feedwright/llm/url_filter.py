@@ -1,8 +1,8 @@
 """Allows or blocks web pages: by rules on their addresses, else by the company their hosts keep.
 
-Trust spreads along links from hosts whose pages the rules allow; distrust spreads against the links,
-from hosts whose pages they block to those that point there. Both are personalised PageRank walks over
-the graph of hosts, set against a walk that starts from every page alike.
+Trust spreads along links from hosts whose pages the rules allow, as a personalised PageRank walk set
+against one that starts from every page alike. Distrust is the share of blocked pages among those that a
+host's links lead to, however many pages the host has itself and however many others link there too.
 """
 
 from __future__ import annotations
@@ -70,27 +70,42 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def host_scores(pages: DataFrame, steps: int = 12, follow: float = 0.85) -> DataFrame:
-    """``host``, ``trust`` and ``distrust``: the shares of a random walk's visits that began at allowed or blocked pages.
-
-    ``pages`` has ``host``, ``html`` and ``rule_verdict`` (allow, block or null). The walks take ``steps``
-    steps, each along a link with probability ``follow``; hosts without links end them. The rest of the
-    scores after that many steps is below ``follow ** steps``.
+    """``host``, ``trust`` and ``distrust``, both from 0 to 1.
+
+    ``pages`` has ``host``, ``html`` and ``rule_verdict`` (allow, block or null). ``trust`` is the share of a
+    random walk's visits to the host that began at allowed pages. ``distrust`` is the share of blocked pages
+    in what walks from the host find. Pages without a rule count as harmless finds only on hosts that link to
+    no other domain: elsewhere the links tell more, and a farm's own pages would hide where it points. Linked
+    hosts without pages are harmless finds too. The walks take ``steps`` steps, each along a link with
+    probability ``follow``.
     """
     edges = checkpointed(host_edges(pages))
     forward = edges.join(edges.groupBy("source").agg(F.sum("links").alias("all")), "source").select(
         F.col("source").alias("from"), F.col("target").alias("to"), (F.col("links") / F.col("all")).alias("ahead"), F.lit(0.0).alias("back")
     )
-    backward = edges.join(edges.groupBy("target").agg(F.sum("links").alias("all")), "target").select(
-        F.col("target").alias("from"), F.col("source").alias("to"), F.lit(0.0).alias("ahead"), (F.col("links") / F.col("all")).alias("back")
-    )
+    # What a target has found goes back to its sources, weighted by how many of the source's links lead there.
+    backward = forward.select(F.col("to").alias("from"), F.col("from").alias("to"), F.lit(0.0).alias("ahead"), F.col("ahead").alias("back"))
     moves = checkpointed(forward.unionByName(backward).groupBy("from", "to").agg(F.sum("ahead").alias("ahead"), F.sum("back").alias("back")))
     verdict = F.col("rule_verdict")
+    hosts = pages.groupBy("host").agg(
+        F.count(F.when(verdict == "allow", 1)).cast("double").alias("trust"),
+        F.avg(F.when(verdict == "block", 1.0).otherwise(0.0)).alias("distrust"),
+        F.count(F.lit(1)).cast("double").alias("ahead"),
+        F.avg(F.when(verdict.isNotNull(), 1.0).otherwise(0.0)).alias("ruled"),
+    )
+    outside = F.substring_index("source", ".", -2) != F.substring_index("target", ".", -2)
+    linked = (
+        edges.select(outside.alias("outside"), F.posexplode(F.array("source", "target")).alias("end", "host"))
+        .groupBy("host").agg(F.max(F.when(F.col("end") == 0, F.col("outside"))).alias("outside"))
+    )
+    known = hosts.join(linked, "host", "full")
+    # A host that is only the parent of others has no pages and finds what they find.
+    led_on = F.col("outside") | (F.col("ruled").isNull() & F.col("outside").isNotNull())
     starts = checkpointed(
-        pages.groupBy("host").agg(
-            F.count(F.when(verdict == "allow", 1)).cast("double").alias("trust"),
-            F.count(F.when(verdict == "block", 1)).cast("double").alias("distrust"),
-            F.count(F.lit(1)).cast("double").alias("ahead"),
-            F.count(F.lit(1)).cast("double").alias("back"),
+        known.select(
+            "host",
+            *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("trust", "distrust", "ahead")),
+            F.when(led_on, F.coalesce("ruled", F.lit(0.0))).otherwise(1.0).alias("back"),
         )
     )
     walks = {"trust": "ahead", "distrust": "back", "ahead": "ahead", "back": "back"}

@@ -263,10 +263,28 @@ def test_pages_follow_the_longest_rule_or_their_hosts_company(spark):
     rows = [(1, "http://Good.com/a?b", ""), (2, "http://bad.net/x/1", ""), (3, "http://farm.org/1", link("bad.net")),
             (4, "http://fine.org/", None), (5, None, None), (6, "no address", ""), (7, "http://sub.bad.net/x/#y", ""), (8, "x://bad.net", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages, {"com/": "allow", "bad.net/x/": "block"}, limit=0.4).collect()}
+    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages, {"com/": "allow", "bad.net/x/": "block"}).collect()}
     assert found[1] == ("good.com", "/a", "com/", "allow") and found[2] == ("bad.net", "/x/1", "bad.net/x/", "block")
     assert found[3] == ("farm.org", "/1", None, "block") and found[4] == ("fine.org", "/", None, "allow")
     assert found[5] == found[6] == ("", "", None, "allow") and found[7][2:] == ("bad.net/x/", "block")
     assert found[8][:3] == ("bad.net", "", None)
     empty = pages.limit(0)
     assert filter_urls(empty, {"com/": "allow"}).count() == 0
+
+
+def test_farms_are_blocked_however_many_pages_they_have(spark):
+
+    def link(*hosts):
+        return "".join(f'<a href="https://{host}/x">x</a>' for host in hosts)
+
+    ring = [f"ring{i}.org" for i in range(12)]
+    html = {"farm.org": link("bad.net"), "www.large.org": link("bad.net"), "second.org": link("farm.org"), "plain.org": ""}
+    html |= {host: link("bad.net", *(other for other in ring if other != host)) for host in ring}
+    html |= {"blog.org": link("bad.net", "plain.org", "unseen.org", "elsewhere.org"), "part.net": link("www.part.net"), "www.part.net": link("part.net")}
+    sizes = {"www.large.org": 300, "part.net": 9, "www.part.net": 9}
+    urls = [(f"http://{host}/{i}", text) for host, text in html.items() for i in range(sizes.get(host, 1))]
+    urls += [(f"http://bad.net/x/{i}", "") for i in range(3)] + [("http://part.net/x/1", "")]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(urls)], "page_id long, url string, html string")
+    judged = filter_urls(pages, {"net/x/": "block"}).where("rule is null").select("host", "verdict").distinct().collect()
+    assert {r.host for r in judged if r.verdict == "block"} == {"farm.org", "www.large.org", "second.org", *ring}
+    assert {r.host for r in judged if r.verdict == "allow"} == {"plain.org", "blog.org", "part.net", "www.part.net"}
