@@ -103,6 +103,10 @@ def group_limits(counts: DataFrame, min_documents: int = 200, reach: float = 3.0
     A limit is the upper quartile plus ``reach`` times the spread between median and upper quartile,
     and at least the measure's least spread. Groups of fewer than ``min_documents`` documents take their
     language's limits, such languages the corpus's. Null languages and sources are groups too.
+
+    Where junk fills more than a quarter of a group, its upper quartile is junk too. So no limit exceeds both
+    the median of the groups' limits, which one group can't lift, and what the group's lower quartile allows,
+    which stays high where all texts of a group differ from others, as in languages without spaces.
     """
     sketches = counts.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("documents"),
@@ -116,22 +120,40 @@ def group_limits(counts: DataFrame, min_documents: int = 200, reach: float = 3.0
         )
 
     def limits(frame: DataFrame, *keys: str) -> DataFrame:
-        quartiles = {name: F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.5), F.lit(0.75))) for name in MEASURES}
+        ranks = F.array(*map(F.lit, (0.1, 0.25, 0.5, 0.75)))
+        quantiles = {name: F.kll_sketch_get_quantile_double(name, ranks) for name in MEASURES}
         return frame.select(
             *keys,
             "documents",
-            F.struct(
-                *(
-                    (q[1] + reach * F.greatest(q[1] - q[0], F.lit(MEASURES[name]))).alias(name)
-                    for name, q in quartiles.items()
-                )
-            ).alias("limits"),
+            *(
+                F.struct(
+                    (q[3] + reach * F.greatest(q[3] - q[2], F.lit(MEASURES[name]))).alias("upper"),
+                    # By factors, as ratios tail off upwards: the lower quantiles lie closer together than the upper ones.
+                    (
+                        (q[1] + MEASURES[name]) * F.pow((q[1] + MEASURES[name]) / (q[0] + MEASURES[name]), F.lit(reach + 1))
+                        + (reach - 1) * MEASURES[name]
+                    ).alias("lower"),
+                ).alias(name)
+                for name, q in quantiles.items()
+            ),
         )
 
-    language = limits(merged("lang"), "lang").withColumnsRenamed({"documents": "_lang_documents", "limits": "_lang_limits"})
-    corpus = limits(merged()).select(F.col("limits").alias("_all_limits"))
+    groups = checkpointed(limits(sketches, "lang", "source"))
+    # Of an even number of groups, the lower middle one counts. Small groups' quantiles scatter, so they count only among themselves.
+    large = F.col("documents") >= min_documents
+    usual = groups.agg(*(
+        F.coalesce(F.percentile_approx(F.when(large, F.col(name)["upper"]), 0.5), F.percentile_approx(F.col(name)["upper"], 0.5)).alias(f"_usual_{name}")
+        for name in MEASURES
+    ))
+
+    def bounded(frame: DataFrame, limits_name: str) -> DataFrame:
+        bounds = (F.least(F.col(name)["upper"], F.greatest(F.col(name)["lower"], F.col(f"_usual_{name}"))).alias(name) for name in MEASURES)
+        return frame.join(F.broadcast(usual)).withColumn(limits_name, F.struct(*bounds)).drop(*MEASURES, *usual.columns)  # one row
+
+    language = bounded(limits(merged("lang"), "lang"), "_lang_limits").withColumnRenamed("documents", "_lang_documents")
+    corpus = bounded(limits(merged()), "_all_limits").select("_all_limits")
     return (
-        join_dimension(limits(sketches, "lang", "source"), language, ["lang"], spread="source")
+        join_dimension(bounded(groups, "limits"), language, ["lang"], spread="source")
         .join(F.broadcast(corpus))  # one row
         .select(
             "lang",

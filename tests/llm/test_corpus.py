@@ -288,3 +288,16 @@ def test_farms_are_blocked_however_many_pages_they_have(spark):
     judged = filter_urls(pages, {"net/x/": "block"}).where("rule is null").select("host", "verdict").distinct().collect()
     assert {r.host for r in judged if r.verdict == "block"} == {"farm.org", "www.large.org", "second.org", *ring}
     assert {r.host for r in judged if r.verdict == "allow"} == {"plain.org", "blog.org", "part.net", "www.part.net"}
+
+
+@pytest.mark.parametrize("junk", [3, 6])
+def test_sources_full_of_junk_get_no_higher_limits(spark, junk):
+    """Invented texts: a hot source with 30 or 60 % symbol junk, a small one, regular ones, and one of long words throughout."""
+    plain = [f"{'abcdefgh'[i % 8] * 4}{i}" for i in range(60)]
+    spoilt = [word + "#" * (i % 2) for i, word in enumerate(plain)]
+    rows = [(i, " ".join(spoilt if i % 10 < junk else plain), "en", "hot") for i in range(1000)]
+    rows += [(1000 + i, " ".join(plain), "en", "abc"[i % 3]) for i in range(750)]
+    rows += [(2000 + i, " ".join(spoilt if i % 2 else plain), "en", "small") for i in range(10)]
+    rows += [(3000 + i, " ".join(word * 7 + "z" * (i % 40) for word in plain), "th", "long") for i in range(300)]
+    judged = judge_by_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(judged) == len(rows) and all(row.kept == (row.n_symbols == 0) for row in judged)
