@@ -24,8 +24,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """``docs`` with counts of each whole text; a null text counts as empty.
 
     ``n_words``: runs of other characters than white space; ``word_chars``: their characters;
-    ``n_symbols``: characters of ``SYMBOLS``; ``n_dup_lines``: lines with a word that equal an earlier
-    line; ``n_repeat_words``: words in five-word windows that occur twice or more, the first included.
+    ``n_symbols``: characters of ``SYMBOLS``; ``n_lines``: lines with a word; ``n_dup_lines``: those that
+    equal an earlier one; ``n_repeat_words``: words in five-word windows that occur twice or more, the first included.
     """
     text = whole_text(F.col("text"))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITE_SPACE))) > 0)
@@ -68,6 +68,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
                 "n_words": F.size("_words").cast("long"),
                 "word_chars": F.length(F.array_join("_words", "")).cast("long"),
                 "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+                "n_lines": F.size("_lines").cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
                 "_windows": F.when(last >= 0, windows).otherwise(no_windows),
             }
@@ -92,7 +93,7 @@ def _ratios() -> dict[str, Column]:
     return {
         "word_length": F.col("word_chars") / per_word,
         "symbol_ratio": F.col("n_symbols") / per_word,
-        "dup_line_ratio": F.col("n_dup_lines") / per_word,
+        "dup_line_ratio": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeat_ratio": F.col("n_repeat_words") / per_word,
     }
 
@@ -171,14 +172,16 @@ def judge_by_rules(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than ten words, or more than a fifth of them in repeated windows. ``kept`` is
     false for those and for documents above a limit of their language and source. Short texts get some
-    room, as their averages scatter: a limit rises by its measure's least spread times ``10 / sqrt(n_words)``.
+    room, as their averages scatter: a limit rises by its measure's least spread times ``10 / sqrt(n_words)``,
+    that of repeated lines by ``10 / sqrt(n_lines)``.
     Null texts count as empty and fail. An empty table gives an empty one.
     """
     counts = checkpointed(text_counts(docs.select("doc_id", "lang", "source", "text")).drop("text"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     regular = F.lit(True)
     for name, ratio in _ratios().items():
-        room = MEASURES[name] * 10 / F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))
+        size = F.col("n_lines" if name == "dup_line_ratio" else "n_words")
+        room = MEASURES[name] * 10 / F.sqrt(F.greatest(size, F.lit(1)))
         regular = regular & (ratio <= F.col("limits")[name] + room)
     return (
         join_dimension(counts, group_limits(counts), ["lang", "source"], spread="doc_id")

@@ -301,3 +301,12 @@ def test_sources_full_of_junk_get_no_higher_limits(spark, junk):
     rows += [(3000 + i, " ".join(word * 7 + "z" * (i % 40) for word in plain), "th", "long") for i in range(300)]
     judged = judge_by_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
     assert len(judged) == len(rows) and all(row.kept == (row.n_symbols == 0) for row in judged)
+
+
+def test_short_lines_repeated_between_others_are_rejected(spark):
+    """Invented menu pages: every other line is the same two words, so no longer run of words repeats."""
+    menu = "\n".join(f"item{i} has number{i} here{i}\nRead more" for i in range(50))
+    plain = "\n".join(f"item{i} has number{i} here{i}" for i in range(100))
+    rows = [(i, plain if i else menu, "en", "web") for i in range(50)]
+    judged = judge_by_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {0} and not any(r.base_failed for r in judged)
