@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.text import whole_text, words
 
-SAMPLES = 16
+SAMPLES = 64
 _ID_BITS = 24  # of each sample, written as six hexadecimal digits
 
 

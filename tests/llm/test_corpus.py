@@ -97,7 +97,7 @@ def test_fingerprints_estimate_weighted_jaccard(docs, nothing, texts):
         assert row.n_chars == len(text) and row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert seen.setdefault(text, row.fingerprint) == row.fingerprint
         gaps += [row.near_edited - likeness(text, edited), row.near_next - likeness(text, other)]
-    assert abs(np.mean(gaps)) < 0.03 and np.std(gaps) < 0.13
+    assert abs(np.mean(gaps)) < 0.02 and np.std(gaps) < 0.06
     assert neighbour_fingerprints(nothing).count() == 0
 
 
