@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.llm.collocations import collocations
 from feedwright.llm.fingerprints import neighbour_fingerprints
 from feedwright.llm.language_model import score_texts
+from feedwright.llm.lexical_search import build_index, search
 from feedwright.llm.line_dedup import drop_shared_lines
 from feedwright.llm.mixing import mix_sources, source_rates
 from feedwright.llm.near_copies import near_copy_groups
 from feedwright.llm.packing import pack_pieces, token_pieces
 from feedwright.llm.quality_classifier import judge_quality
 from feedwright.llm.quality_rules import judge_by_rules
+from feedwright.llm.secret_scan import find_secrets, span_list
 from feedwright.llm.storage import new_shared_dir
 from feedwright.llm.token_shards import read_token_shards, write_token_shards
 from feedwright.llm.url_filter import filter_urls
@@ -92,3 +95,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a byte model learned from nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's terms best, to find leaked or related texts."""
+    return search(build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"), top=20)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where they are."""
+    found = find_secrets(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    formatted = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(span_list(formatted), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"),
+    )
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that keep together most."""
+    return collocations(_table(spark, folder, "documents"))
