@@ -8,17 +8,21 @@ every interval at once: a phrase and the word before it is one more word long, a
 with is an interval of the shorter length too.
 
 Phrases are counted length by length. A shard extends only phrases whose two shorter parts are frequent in
-the whole corpus, and its counts are summed over all shards. Which phrases are frequent reaches the
-shards as a bit table of fixed size. A wrong hit in it costs time, never a count.
+the whole corpus, and its counts are summed over all shards by a 64-bit key of the phrase, by which phrases are
+told apart. Which phrases are frequent reaches the shards as a bit table of fixed size. A wrong hit in it
+costs time, never a count. At last, each task spells out the frequent phrases of its shards, each one once.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +36,11 @@ BETWEEN_PIECES = ".,;:!?\n\x0b\x0c\r"
 #: Text in one shard. Longer texts make shards of their own size.
 SHARD_BYTES = 8 << 20
 
-#: Bits of the table that tells frequent phrases (2 to the power of this): 32 MB.
-TABLE_BITS = 28
+#: Bits of the table that tells frequent phrases (2 to the power of this): 16 MB.
+TABLE_BITS = 27
 _BUCKET_BITS = 32_768  # of one of Spark's bitmaps
 
-SHARD_SCHEMA = "lang string, words array<string>, word_hashes binary, before binary"
-COUNT_SCHEMA = "lang string, phrase string, key long, count long"
+SHARD_SCHEMA = "lang string, n long, words array<string>, word_hashes binary, before binary"
 
 
 def _shard(lang: str, texts: pa.Array, longest: int) -> pa.RecordBatch:
@@ -58,6 +61,7 @@ def _shard(lang: str, texts: pa.Array, longest: int) -> pa.RecordBatch:
     order = np.argsort(rank, kind="stable")
     return pa.RecordBatch.from_pydict({
         "lang": [lang],
+        "n": [len(word)],
         "words": pa.ListArray.from_arrays([0, len(first)], runs.strings(first).cast(pa.string())),
         "word_hashes": [hashes.tobytes()],
         "before": [text[order - 1].astype("<i4").tobytes()],
@@ -93,56 +97,92 @@ def _sharder(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return build
 
 
-def _in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    places = keys & np.uint64((1 << TABLE_BITS) - 1)
-    return (table[(places >> np.uint64(3)).astype(np.int64)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _counter(length: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts a shard's phrases of this many words; ``frequent`` is the bit table of those one word shorter."""
-
-    def phrases(words: pa.Array, hashes: np.ndarray, before: np.ndarray, lang: str) -> pa.RecordBatch:
-        # The text positions in order of their words, each linked to the position after it.
-        linked = np.sort(before.astype(np.uint64) * np.uint64(len(before)) + np.arange(len(before), dtype=np.uint64))
-        word, after = np.divmod(linked, np.uint64(len(before)))
-        word, after = word.astype(np.int64), after.astype(np.int64)
-        own = np.append(np.uint64(0), hashes)[word]
-        keys, whole = own, word > 0
-        for size in range(2, length + 1):
-            if size == length:  # both parts must be frequent everywhere
-                whole = whole & _in_table(frequent.value, keys)
-            keys, whole = mix(own + np.uint64(3) * keys[after]), whole & whole[after]
-        at = np.flatnonzero(whole)
-        found, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
-        at, parts = at[first], []
+def _language_key(lang: str) -> np.uint64:
+    return np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"))
+
+
+class _Shard:
+    """One shard, read back: all positions in the order of their words, each linked to the one after it."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int) -> None:
+        stored = lambda name, kind: np.frombuffer(batch[name][row].as_buffer(), dtype=kind)
+        self.lang = batch["lang"][row].as_py()
+        self._words = batch["words"][row].values
+        before = stored("before", "<i4")
+        size = np.uint64(len(before))
+        word, after = np.divmod(np.sort(before * size + np.arange(size, dtype=np.uint64)), size)
+        self.word, self.after = word.astype(np.int32), after.astype(np.int32)
+        self.own = np.append(np.uint64(0), stored("word_hashes", "<u8") + _language_key(self.lang))[self.word]
+
+    def phrases(self, longest: int, frequent: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 1, 2, ... words: the key of the phrase at each position, and where both its parts are frequent."""
+        keys, whole = mix(self.own), self.word > 0
+        yield keys, whole
+        for _ in range(1, longest):
+            whole = whole & _in_table(frequent, keys)
+            keys, whole = mix(self.own + np.uint64(3) * keys[self.after]), whole & whole[self.after]
+            yield keys, whole
+
+    def text(self, at: np.ndarray, length: int) -> pa.Array:
+        parts = []
         for _ in range(length):
-            parts.append(words.take(pa.array(word[at] - 1)))
-            at = after[at]
-        text = pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
-        return pa.RecordBatch.from_pydict(
-            {"lang": pa.repeat(lang, len(found)), "phrase": text, "key": found.view(np.int64), "count": counts}
-        )
+            parts.append(self._words.take(pa.array(self.word[at] - 1)))
+            at = self.after[at]
+        return pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
+
+
+def _counter(length: int, frequent: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts each shard's phrases of ``length`` words that can be frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                hashes = np.frombuffer(batch["word_hashes"][row].as_py(), dtype="<u8")
-                before = np.frombuffer(batch["before"][row].as_py(), dtype="<i4")
-                found = phrases(batch["words"][row].values, hashes, before, batch["lang"][row].as_py())
+                *_, (keys, whole) = _Shard(batch, row).phrases(length, frequent and frequent.value)
+                found, counts = np.unique(keys[whole], return_counts=True)
                 for start in range(0, len(found), 100_000):
-                    yield found.slice(start, 100_000)
+                    part = slice(start, start + 100_000)
+                    yield pa.RecordBatch.from_pydict({"key": found[part].view(np.int64), "count": counts[part]})
 
     return count
 
 
-def _bit_table(phrases: DataFrame) -> np.ndarray:
-    """A bit for each phrase's key, at most 2 ** ``TABLE_BITS`` of them however many phrases there are."""
+def _speller(longest: int, frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The text of each frequent phrase, once for each task that holds it."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = np.zeros(0, dtype=np.uint64)
+        for batch in batches:
+            for row in range(len(batch)):
+                shard = _Shard(batch, row)
+                for length, (keys, whole) in enumerate(shard.phrases(longest, frequent.value), 1):
+                    at = np.flatnonzero(whole & _in_table(frequent.value, keys))
+                    found, first = np.unique(keys[at], return_index=True)
+                    new = ~np.isin(found, done)
+                    found, at = found[new], at[first[new]]
+                    done = np.concatenate([done, found])
+                    for start in range(0, len(found), 100_000):
+                        part = slice(start, start + 100_000)
+                        yield pa.RecordBatch.from_pydict({
+                            "key": found[part].view(np.int64),
+                            "lang": pa.repeat(shard.lang, len(found[part])),
+                            "length": np.full(len(found[part]), length, dtype=np.int32),
+                            "phrase": shard.text(at[part], length),
+                        })
+
+    return spell
+
+
+def _in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    places = keys & np.uint64((1 << TABLE_BITS) - 1)
+    return (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _add_to_table(table: np.ndarray, phrases: DataFrame) -> None:
+    """Sets a bit for each phrase's key. At most 2 ** ``TABLE_BITS`` bits come back, however many phrases there are."""
     place = F.col("key").bitwiseAND(F.lit((1 << TABLE_BITS) - 1))
     rows = phrases.select((place / _BUCKET_BITS).cast("int").alias("bucket"), (place % _BUCKET_BITS).alias("bit"))
-    table = np.zeros((1 << TABLE_BITS) // 8, dtype=np.uint8)
     for bucket, bits in rows.groupBy("bucket").agg(F.bitmap_construct_agg("bit")).toLocalIterator():
-        table[bucket * _BUCKET_BITS // 8 : (bucket + 1) * _BUCKET_BITS // 8] = np.frombuffer(bits, dtype=np.uint8)
-    return table
+        table[bucket * _BUCKET_BITS // 8 : (bucket + 1) * _BUCKET_BITS // 8] |= np.frombuffer(bits, dtype=np.uint8)
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -154,21 +194,18 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4) -> tuple[D
     path = new_shared_dir(spark, "phrase-index")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     texts.mapInArrow(_sharder(longest), SHARD_SCHEMA).write.parquet(path)
-    shards, frequent, total, found = spark.read.parquet(path), None, None, []
+    shards, levels = spark.read.parquet(path), []
+    table, frequent = np.zeros((1 << TABLE_BITS) // 8, dtype=np.uint8), None
     for length in range(1, longest + 1):
-        counts = shards.mapInArrow(_counter(length, frequent), COUNT_SCHEMA)
-        counts = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"), F.first("key").alias("key"))
-        if length == 1:
-            counts = checkpointed(counts)
-            total = checkpointed(counts.groupBy("lang").agg(F.sum("count").alias("n")))
-        level = checkpointed(counts.where(F.col("count") >= least))
-        found.append(level.select("lang", F.lit(length).alias("length"), "phrase", "count"))
-        if length < longest:
-            frequent = spark.sparkContext.broadcast(_bit_table(level))
-    every = found[0]
-    for level in found[1:]:
-        every = every.unionAll(level)
-    return every, total
+        counts = shards.mapInArrow(_counter(length, frequent), "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+        levels.append(checkpointed(counts.where(F.col("count") >= least)))
+        _add_to_table(table, levels[-1])
+        if frequent:
+            frequent.unpersist()
+        frequent = spark.sparkContext.broadcast(table)
+    spelt = shards.mapInArrow(_speller(longest, frequent), "key long, lang string, length int, phrase string").dropDuplicates(["key"])
+    counted = spelt.join(reduce(DataFrame.unionAll, levels), "key").drop("key")
+    return checkpointed(counted), shards.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _words_of(first: int | F.Column, count: int | F.Column) -> F.Column:
