@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from feedwright.llm.arrow_text import mix, text_bytes
 
-WINDOW_BYTES = 1 << 20
+WINDOW_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] = _LOWER[ord("a") : ord("z") + 1]

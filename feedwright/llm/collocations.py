@@ -34,13 +34,13 @@ BETWEEN_WORDS = " \t"
 BETWEEN_PIECES = ".,;:!?\n\x0b\x0c\r"
 
 #: Text in one shard. Longer texts make shards of their own size.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
-#: Bits of the table that tells frequent phrases (2 to the power of this): 16 MB.
-TABLE_BITS = 27
+#: Bits of the table that tells frequent phrases (2 to the power of this): 8 MB.
+TABLE_BITS = 26
 _BUCKET_BITS = 32_768  # of one of Spark's bitmaps
 
-SHARD_SCHEMA = "lang string, n long, words array<string>, word_hashes binary, before binary"
+SHARD_SCHEMA = "lang string, n long, words string, word_hashes binary, before binary"
 
 
 def _shard(lang: str, texts: pa.Array, longest: int) -> pa.RecordBatch:
@@ -48,8 +48,8 @@ def _shard(lang: str, texts: pa.Array, longest: int) -> pa.RecordBatch:
     runs = byte_runs(texts, separators(BETWEEN_WORDS + BETWEEN_PIECES))
     hashes, first, word = np.unique(runs.hashes, return_index=True, return_inverse=True)
     # A piece ends where a text does, or a mark stands between two words.
-    marks = np.concatenate([[0], np.cumsum(separators(BETWEEN_PIECES)[runs.raw], dtype=np.int64)])
-    piece = marks[runs.starts] + np.searchsorted(runs.offsets, runs.starts, side="right")
+    marks = np.flatnonzero(separators(BETWEEN_PIECES)[runs.raw])
+    piece = np.searchsorted(marks, runs.starts) + np.searchsorted(runs.offsets, runs.starts, side="right")
     gaps = np.flatnonzero(np.diff(piece)) + 1
     text = np.append(np.insert(word + 1, gaps, 0), 0)
 
@@ -62,7 +62,7 @@ def _shard(lang: str, texts: pa.Array, longest: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "lang": [lang],
         "n": [len(word)],
-        "words": pa.ListArray.from_arrays([0, len(first)], runs.strings(first).cast(pa.string())),
+        "words": pc.binary_join(pa.ListArray.from_arrays([0, len(first)], runs.strings(first).cast(pa.string())), " "),
         "word_hashes": [hashes.tobytes()],
         "before": [text[order - 1].astype("<i4").tobytes()],
     })
@@ -77,7 +77,7 @@ def _sharder(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             sizes.pop(lang)
             return _shard(lang, pa.concat_arrays(held.pop(lang)), longest)
 
-        for batch in batches:
+        for batch in (b.slice(start, 500) for b in batches for start in range(0, len(b), 500)):  # copies stay small
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.large_string())
                 ends = np.cumsum(np.array(pc.binary_length(texts), dtype=np.int64))
@@ -107,7 +107,7 @@ class _Shard:
     def __init__(self, batch: pa.RecordBatch, row: int) -> None:
         stored = lambda name, kind: np.frombuffer(batch[name][row].as_buffer(), dtype=kind)
         self.lang = batch["lang"][row].as_py()
-        self._words = batch["words"][row].values
+        self._words = pc.split_pattern(batch["words"].slice(row, 1), " ").values if "words" in batch.schema.names else None
         before = stored("before", "<i4")
         size = np.uint64(len(before))
         word, after = np.divmod(np.sort(before * size + np.arange(size, dtype=np.uint64)), size)
@@ -197,7 +197,8 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4) -> tuple[D
     shards, levels = spark.read.parquet(path), []
     table, frequent = np.zeros((1 << TABLE_BITS) // 8, dtype=np.uint8), None
     for length in range(1, longest + 1):
-        counts = shards.mapInArrow(_counter(length, frequent), "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+        local = shards.select("lang", "word_hashes", "before").mapInArrow(_counter(length, frequent), "key long, count long")
+        counts = local.groupBy("key").agg(F.sum("count").alias("count"))
         levels.append(checkpointed(counts.where(F.col("count") >= least)))
         _add_to_table(table, levels[-1])
         if frequent:
