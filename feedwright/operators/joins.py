@@ -50,7 +50,8 @@ def salted_join(
     hot_right = right.join(hot_b, right[right_key] == hot_b["_hot"], "left_semi").select(
         *[F.col(c).alias(f"_h_{c}") for c in right_cols], F.lit(True).alias("_h_match")
     )
-    served = hot_b.join(hot_right, hot_b["_hot"] == hot_right[f"_h_{right_key}"], "left")
+    hot = hot.select("_hot")
+    served = hot.join(hot_right, hot["_hot"] == hot_right[f"_h_{right_key}"], "left")
     tagged = left.join(F.broadcast(served), left[left_key] == served["_hot"], "left")
     is_hot = F.col("_hot").isNotNull()
     salt = F.when(is_hot, F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))).otherwise(F.lit(0))

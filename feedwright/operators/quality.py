@@ -74,8 +74,3 @@ def reasons_column(reasons: Mapping[str, Column]) -> Column:
     """Sorted array of the names whose condition is true (NULL counts as false)."""
     tagged = [F.when(cond, F.lit(name)) for name, cond in reasons.items()]
     return F.array_sort(F.filter(F.array(*tagged), lambda x: x.isNotNull()))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Full-row deduplication; NULLs compare equal."""
-    return df.dropDuplicates()

@@ -13,12 +13,10 @@ environments never share state.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwright.operators.joins import hot_keys
 from feedwright.plans import retail
@@ -71,13 +69,51 @@ GOLD_TABLES = (
 ENVIRONMENTS = ("dev", "uat", "prod")
 
 
-def run_concurrently(tasks: list[Callable[[], object]]) -> list[object]:
-    """Run independent steps as concurrent Spark jobs (one driver thread each); re-raise failures."""
-    if len(tasks) == 1:
-        return [tasks[0]()]
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
+#: What each dataset is computed from, in an order in which all can be refreshed.
+UPSTREAM = {
+    "customers_raw": (),
+    "products_raw": (),
+    "orders_raw": (),
+    "payments_raw": (),
+    "customers_verdicts": ("customers_raw",),
+    "customers_clean": ("customers_verdicts",),
+    "products_verdicts": ("products_raw",),
+    "products_clean": ("products_verdicts",),
+    "orders_verdicts": ("orders_raw", "customers_clean", "products_clean"),
+    "orders_clean": ("orders_verdicts",),
+    "payments_verdicts": ("payments_raw", "orders_clean"),
+    "payments_clean": ("payments_verdicts",),
+    "customers_rejected": ("customers_verdicts",),
+    "products_rejected": ("products_verdicts",),
+    "orders_rejected": ("orders_verdicts",),
+    "payment_rejected": ("payments_verdicts",),
+    "customer_scd1": ("customers_clean",),
+    "dim_customer": ("customer_scd1",),
+    "dim_products": ("products_clean",),
+    "dim_payments": ("payments_clean",),
+    "fact_orders": ("orders_clean", "products_clean"),
+    "revenue_lines": ("fact_orders", "dim_payments"),
+    "total_revenue": ("revenue_lines",),
+    "total_orders": ("fact_orders",),
+    "total_quantity_sold": ("fact_orders",),
+    "total_revenue_by_month": ("revenue_lines",),
+    "total_revenue_by_product": ("revenue_lines", "dim_products"),
+    "top_10_customers": ("revenue_lines",),
+    "top_10_products": ("revenue_lines", "dim_products"),
+    "payment_success_rate": ("dim_payments",),
+    "masked_customers": ("dim_customer",),
+}
+#: Stored steps between datasets. They are refreshed with whatever is computed from them.
+BETWEEN = ("customers_verdicts", "products_verdicts", "orders_verdicts", "payments_verdicts", "revenue_lines")
+
+
+def with_upstream(*datasets: str) -> set[str]:
+    """These datasets and all that they are computed from."""
+    found = set(datasets)
+    for name in reversed(UPSTREAM):
+        if name in found:
+            found.update(UPSTREAM[name])
+    return found
 
 
 def retail_feeds(landing_dir: str) -> dict[str, CsvFeed]:
@@ -111,68 +147,82 @@ class RetailRefresh:
 
     # -- steps -------------------------------------------------------------------------------------
     def land(self) -> None:
-        """Land new files of all four feeds (independent streams, run concurrently)."""
-        run_concurrently([lambda f=f: ingest_feed(self.spark, self.store, f, self.csv) for f in self.feeds.values()])
+        """Land new files of all four feeds."""
+        self.update(datasets=BRONZE_TABLES.values())
 
-    def refresh_silver(self, update_id: int = 0) -> None:
-        """Customers and products, then orders (with SCD1 beside it), then payments.
+    def _gold(self, name: str) -> DataFrame:
+        """A gold table's rows, computed from the tables below it as stored now."""
+        silver, stored = self.silver, lambda table: self.store.read_latest("gold", table)
+        match name:
+            case "dim_customer":
+                return silver.scd1().select("customer_id", "customer_name", "email", "region", "signup_date")
+            case "dim_products":
+                return silver.clean("products").select("product_id", "product_name", "category", "price")
+            case "dim_payments":
+                return silver.clean("payments")
+            case "fact_orders":
+                orders = silver.clean("orders")
+                return retail.build_fact_orders(orders, silver.clean("products"), hot_keys(orders, "product_id"))
+            case "revenue_lines":
+                return retail.build_revenue_lines(stored("fact_orders"), stored("dim_payments"))
+            case "total_orders" | "total_quantity_sold":
+                return getattr(retail, name)(stored("fact_orders"))
+            case "total_revenue_by_product" | "top_10_products":
+                return getattr(retail, name)(stored("revenue_lines"), stored("dim_products"))
+            case "payment_success_rate":
+                return retail.payment_success_rate(stored("dim_payments"))
+            case "masked_customers":
+                return retail.build_masked_customers(stored("dim_customer"), self.access, self.viewer)
+            case _:
+                return getattr(retail, name)(stored("revenue_lines"))
 
-        Rejected tables depend on nothing downstream, so their streams run beside payments.
-        """
-        silver = self.silver
-        run_concurrently([lambda: silver.refresh("customers", update_id), lambda: silver.refresh("products", update_id)])
-        run_concurrently([lambda: silver.refresh("orders", update_id), silver.refresh_scd1])
-        run_concurrently(
-            [lambda: silver.refresh("payments", update_id)]
-            + [lambda n=n: silver.refresh_rejected(n) for n in ("customers", "products", "orders")]
-        )
-        silver.refresh_rejected("payments")
-
-    def refresh_gold(self) -> int:
-        """Write the next version of every gold table from the stored silver tables."""
-        store = self.store
-        version = max(store.next_version("gold", t) for t in ("fact_orders", "revenue_lines"))
-        dims = {
-            "dim_customer": self.silver.scd1().select("customer_id", "customer_name", "email", "region", "signup_date"),
-            "dim_products": self.silver.clean("products").select("product_id", "product_name", "category", "price"),
-            "dim_payments": self.silver.clean("payments"),
-            "fact_orders": retail.build_fact_orders(
-                self.silver.clean("orders"),
-                self.silver.clean("products"),
-                hot_keys(self.silver.clean("orders"), "product_id"),
-            ),
-        }
-        run_concurrently([lambda n=n, df=df: store.replace(df, "gold", n, version) for n, df in dims.items()])
-        fact = store.read_latest("gold", "fact_orders")
-        payments = store.read_latest("gold", "dim_payments")
-        products = store.read_latest("gold", "dim_products")
-        store.replace(retail.build_revenue_lines(fact, payments), "gold", "revenue_lines", version)
-        lines = store.read_latest("gold", "revenue_lines")
-        kpis = {
-            "total_revenue": retail.total_revenue(lines),
-            "total_orders": retail.total_orders(fact),
-            "total_quantity_sold": retail.total_quantity_sold(fact),
-            "total_revenue_by_month": retail.total_revenue_by_month(lines),
-            "total_revenue_by_product": retail.total_revenue_by_product(lines, products),
-            "top_10_customers": retail.top_10_customers(lines),
-            "top_10_products": retail.top_10_products(lines, products),
-            "payment_success_rate": retail.payment_success_rate(payments),
-        }
-        if self.access is not None:
-            dim_customer = store.read_latest("gold", "dim_customer")
-            kpis["masked_customers"] = retail.build_masked_customers(dim_customer, self.access, self.viewer)
-        run_concurrently([lambda n=n, df=df: store.replace(df, "gold", n, version) for n, df in kpis.items()])
-        return version
-
-    def update(self, update_id: int = 0) -> None:
-        """One triggered update: bronze, silver (customers and products, orders, payments, SCD1), gold.
-
-        The catalog names of the gold tables show the new rows afterwards.
+    def _refresh(self, name: str, update_id: int, version: int) -> None:
+        feed = next((f for f in self.feeds if name.startswith(f[:-1])), None)
+        if name in BRONZE_TABLES.values():
+            ingest_feed(self.spark, self.store, self.feeds[feed], self.csv)
+        elif name.endswith("_verdicts"):
+            self.silver.judge(feed, update_id)
+        elif name == "customer_scd1":
+            self.silver.refresh_scd1()
+        elif name.endswith("_clean"):
+            self.silver.refresh_clean(feed)
+        elif name.endswith("_rejected"):
+            self.silver.refresh_rejected(feed)
+        else:
+            self.store.replace(self._gold(name), "gold", name, version)
+            self.store.register("gold", name, self.store.read_latest("gold", name))
+
+    def update(self, update_id: int = 0, datasets: Iterable[str] | None = None) -> None:
+        """One triggered update of ``datasets`` (default: all), each from the others as stored.
+
+        Each dataset starts as soon as those it is computed from are done, so independent ones run side by
+        side. Datasets that aren't chosen stay as they are; as progress is kept for each table, a later
+        update goes on where each of them stopped. The catalog names of gold tables show the new rows
+        afterwards.
         """
-        self.land()
-        self.refresh_silver(update_id)
-        self.refresh_gold()
-        self.register_all(("gold",))
+        chosen = set(UPSTREAM if datasets is None else datasets)
+        if unknown := chosen - set(UPSTREAM):
+            raise ValueError(f"unknown datasets: {sorted(unknown)}")
+        if self.access is None:
+            chosen.discard("masked_customers")
+        chosen |= {step for step in BETWEEN for name in chosen if step in UPSTREAM[name]}
+        gold = [name for name in UPSTREAM if name in (*GOLD_TABLES, "revenue_lines")]
+        version = max(self.store.next_version("gold", name) for name in gold)
+        if chosen & set(gold):
+            self.store.create_databases()
+
+        def refresh(name: str, before: list[Future]) -> None:
+            for step in before:
+                step.result()
+            self._refresh(name, update_id, version)
+
+        running: dict[str, Future] = {}
+        with ThreadPoolExecutor(max_workers=len(UPSTREAM)) as pool:
+            for name in UPSTREAM:
+                if name in chosen:
+                    running[name] = pool.submit(refresh, name, [running[u] for u in UPSTREAM[name] if u in running])
+        for step in running.values():
+            step.result()
 
     # -- reading the stored datasets -------------------------------------------------------------
     def bronze(self, feed: str) -> DataFrame:
@@ -200,13 +250,12 @@ class RetailRefresh:
 
     def counts(self) -> DataFrame:
         """(layer, table_name, rows) for every stored dataset."""
-        frames = [
-            self.table(layer, name).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows"
-            )
+        rows = [
+            # Only this table has rows that a later version replaces in part.
+            (layer, name, self.silver.scd1().count() if name == "customer_scd1" else self.store.row_count(layer, name))
             for layer, name in self.datasets()
         ]
-        return reduce(lambda a, b: a.unionByName(b), frames)
+        return self.spark.createDataFrame(rows, "layer string, table_name string, rows long")
 
     def register_all(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> list[str]:
         """Register every stored dataset of ``layers`` in the catalog as ``<database>.<table>``."""

@@ -3,17 +3,20 @@
 Spark's CSV reader binds columns by *position*: two files headed ``a,b`` and ``b,a,c`` read
 together silently swap values. This source binds by *name* instead:
 
-1. The header line of every new file is read on the executors (one small read per file, spread
-   over tasks by ``mapInPandas``), giving (path, header) pairs.
+1. Every new file is checked on the executors (spread over tasks by ``mapInPandas``): its header
+   line is read, and a compressed file is read through, as a damaged one shows only there. A file
+   that can't be read gets an error instead of a header and stops nothing.
 2. Files are grouped by their exact header. Each group is read as text columns in that header's
    order, so Spark's positional binding is correct within the group.
-3. The groups are unioned by column name. The result has the *learned* columns (declared
-   columns first, then every other header name in order of first appearance) followed by the
-   landing columns ``file_name``, ``file_path``, ``file_timestamp`` and ``_rescued_data``.
+3. The groups are unioned by column name, whatever its case. The result has the *learned* columns
+   (declared columns first, then every other header name in order of first appearance) followed by
+   the landing columns ``file_name``, ``file_path``, ``file_timestamp`` and ``_rescued_data``.
 
 The learned column list is stored as versioned JSON files in a schema folder outside the input
-folder; it only ever grows. ``_rescued_data`` keeps the raw line of any row whose field count
-does not fit its file's header (Spark's PERMISSIVE mode with a corrupt-record column).
+folder; it only ever grows. ``_rescued_data`` keeps what has no column of its own: the raw line of
+any row whose field count does not fit its file's header (Spark's PERMISSIVE mode with a
+corrupt-record column), else, as JSON, the values of columns that a header names a second time, leaves
+without a name, or calls like a landing column.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from __future__ import annotations
 import csv
 import io
 import json
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from urllib.parse import urlparse
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -35,49 +40,14 @@ from feedwright.sources.store import HadoopFiles
 
 RESCUED = "_rescued_data"
 LINEAGE_COLUMNS = ("file_name", "file_path", "file_timestamp", RESCUED)
-HEADER_SCHEMA = "path string, header array<string>"
-MAX_HEADER_BYTES = 1 << 20
+HEADER_SCHEMA = "path string, header array<string>, error string"
+MAX_HEADER_CHARS = 1 << 20
 # Never found in feed text; makes the parser report unquoted empty fields as NULL.
 NULL_SENTINEL = "\u0000"
 
-
-def _open_binary(uri: str):
-    """Open a file given as a Hadoop-style URI from a Python worker (local disk or Arrow file systems)."""
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return open(parsed.path, "rb")
-    import pyarrow.fs as pafs
-
-    fs, path = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return fs.open_input_stream(path)
-
-
-def read_header(uri: str) -> list[str]:
-    """Column names of a CSV file's first line; empty for an empty file."""
-    with _open_binary(uri) as f:
-        buf = bytearray()
-        while len(buf) < MAX_HEADER_BYTES:
-            chunk = f.read(4096)
-            if not chunk:
-                break
-            buf += chunk
-            if b"\n" in chunk:
-                break
-    text = bytes(buf).decode("utf-8-sig", errors="replace")
-    first = text.split("\n", 1)[0].rstrip("\r")
-    if not first:
-        return []
-    return next(csv.reader(io.StringIO(first)))
-
-
-def _headers_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        yield pd.DataFrame({"path": pdf["path"], "header": [read_header(p) for p in pdf["path"]]})
-
-
-def discover_headers(paths: DataFrame) -> DataFrame:
-    """(path, header) for every file of a one-column ``path`` DataFrame, read on the executors."""
-    return paths.select("path").mapInPandas(_headers_of, HEADER_SCHEMA)
+#: File endings that name a compression, as Spark's readers know them.
+COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+_MAGIC = {"gzip": b"\x1f\x8b", "bz2": b"BZh", "zstd": b"\x28\xb5\x2f\xfd"}
 
 
 @dataclass(frozen=True)
@@ -108,16 +78,65 @@ class CsvOptions:
         }
 
 
+def _open_binary(path: str) -> pa.NativeFile:
+    """Open a file by its Hadoop path, taken as written: ``#``, ``?`` and ``%`` are parts of names."""
+    scheme, authority, name = re.fullmatch(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
+    if scheme in (None, "file"):
+        return pafs.LocalFileSystem().open_input_stream(name, compression=None)
+    store, root = pafs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority or ''}/")
+    return store.open_input_stream(f"{root.rstrip('/')}{name}", compression=None)
+
+
+def read_header(path: str, options: CsvOptions = CsvOptions()) -> list[str]:
+    """Column names in a CSV file's first line; empty for an empty file.
+
+    A compressed file is read to its end, so that one cut short raises an error. So does a file whose
+    compression doesn't follow from its ending, as Spark would take its bytes for text.
+    """
+    ending = next((e for e in COMPRESSIONS if path.endswith(e)), None)
+    with _open_binary(path) as file:
+        start = file.read(4)
+    packed = next((name for name, magic in _MAGIC.items() if start.startswith(magic)), None)
+    if start and packed != COMPRESSIONS.get(ending):
+        raise ValueError(f"compression {packed or 'none'} in a file with the ending {ending or 'of a plain file'}")
+    with _open_binary(path) as file:
+        stream = pa.CompressedInputStream(file, packed) if packed else file
+        text = io.TextIOWrapper(stream, encoding=options.encoding, errors="replace", newline="")
+        first = text.readline(MAX_HEADER_CHARS + 1)
+        if len(first) > MAX_HEADER_CHARS:
+            raise ValueError(f"header of over {MAX_HEADER_CHARS} characters")
+        while packed and text.buffer.read(1 << 20):
+            pass
+    first = first.lstrip("\ufeff").rstrip("\r\n")
+    if not first:
+        return []
+    return next(csv.reader([first], delimiter=options.delimiter, quotechar=options.quote))
+
+
+def _checked(path: str, options: CsvOptions) -> tuple[str, list[str] | None, str | None]:
+    try:
+        return path, read_header(path, options), None
+    except (OSError, EOFError, ValueError, csv.Error) as error:  # what reading and parsing one file raises
+        return path, None, f"{type(error).__name__}: {error}"
+
+
+def check_files(paths: DataFrame, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """(path, header, error) for every file of a one-column ``path`` DataFrame, read on the executors."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pd.DataFrame([_checked(p, options) for p in pdf["path"]], columns=["path", "header", "error"])
+
+    return paths.select("path").mapInPandas(check, HEADER_SCHEMA)
+
+
 def merge_columns(known: Sequence[str], headers: Iterable[Sequence[str]]) -> list[str]:
-    """``known`` followed by every new header name in order of first appearance."""
-    out = list(known)
-    seen = set(out)
-    for header in headers:
-        for name in header:
-            if name not in seen:
-                seen.add(name)
-                out.append(name)
-    return out
+    """``known`` followed by every new header name in order of first appearance; case makes no difference."""
+    out: dict[str, str] = {}
+    for name in [*known, *(name for header in headers for name in header)]:
+        if name and name.lower() not in LINEAGE_COLUMNS:
+            out.setdefault(name.lower(), name)
+    return list(out.values())
 
 
 @dataclass
@@ -171,6 +190,20 @@ def _decoded(location: str) -> Column:
     return F.url_decode(F.replace(F.col(location), F.lit("+"), F.lit("%2B")))
 
 
+def _literal(path: str) -> str:
+    """A path whose brackets, stars and the like name one file, not a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def _bound(header: Sequence[str], columns: Sequence[str]) -> tuple[dict[str, int], list[int]]:
+    """The place in the header that gives each column's value, and the places that have no column."""
+    places: dict[str, int] = {}
+    for place, name in enumerate(header):
+        places.setdefault(name.lower(), place)
+    taken = {name: places[name.lower()] for name in columns if name.lower() in places}
+    return taken, sorted(set(range(len(header))) - set(taken.values()))
+
+
 def read_by_header(
     spark: SparkSession,
     files: Sequence[tuple[str, Sequence[str]]],
@@ -185,26 +218,22 @@ def read_by_header(
     groups: dict[tuple[str, ...], list[str]] = {}
     for path, header in files:
         if header:
-            groups.setdefault(tuple(header), []).append(path)
-    target = bronze_schema(columns)
+            groups.setdefault(tuple(header), []).append(_literal(path))
     frames = []
     for header, paths in groups.items():
-        schema = StructType([StructField(c, StringType()) for c in header] + [StructField(RESCUED, StringType())])
-        df = spark.read.schema(schema).options(**options.reader_options()).csv(paths)
-        df = df.select(
-            *[F.col(f"`{c}`") for c in header],
-            _decoded("_metadata.file_name").alias("file_name"),
-            _decoded("_metadata.file_path").alias("file_path"),
-            F.current_timestamp().alias("file_timestamp"),
-            F.col(RESCUED),
+        schema = StructType([StructField(f"_{i}", StringType()) for i in range(len(header))]).add(RESCUED, StringType())
+        taken, surplus = _bound(header, columns)
+        rescued = F.col(RESCUED)
+        if surplus:
+            values = F.to_json(F.struct(*(F.col(f"_{i}").alias(f"{header[i]} [{i + 1}]") for i in surplus)))
+            rescued = F.coalesce(rescued, F.nullif(values, F.lit("{}")))
+        frames.append(
+            spark.read.schema(schema).options(**options.reader_options()).csv(paths).select(
+                *((F.col(f"_{taken[c]}") if c in taken else F.lit(None).cast("string")).alias(c) for c in columns),
+                _decoded("_metadata.file_name").alias("file_name"),
+                _decoded("_metadata.file_path").alias("file_path"),
+                F.current_timestamp().alias("file_timestamp"),
+                rescued.alias(RESCUED),
+            )
         )
-        frames.append(df)
-    if not frames:
-        return spark.createDataFrame([], target)
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    return merged.select(
-        *[
-            (F.col(f"`{f.name}`") if f.name in merged.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in target.fields
-        ]
-    )
+    return reduce(DataFrame.unionAll, frames) if frames else spark.createDataFrame([], bronze_schema(columns))

@@ -10,20 +10,24 @@ Two kinds of table:
   ``version=<n>``; readers take the newest committed version. Earlier versions stay readable
   until an operator prunes them.
 
-A partition or version is committed when Spark's job commit wrote its ``_SUCCESS`` marker. The
-store never removes files. Each table is also registered in the session catalog as an external
+A partition or version is written beside its place, in a hidden folder, and moved there once Spark's job
+commit wrote its ``_SUCCESS`` marker, so a job that is stopped leaves nothing that readers or streams
+see. What stands in its place without that marker is set aside first. The store never removes files. Each table is also registered in the session catalog as an external
 Parquet table in database ``<environment>_<layer>`` (or ``<layer>``), so it can be queried by name.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 BATCH_COLUMN = "batch_id"
 VERSION_COLUMN = "version"
+ROWS_FILE = "_rows"  # in each partition and version: how many rows were written
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -84,6 +88,12 @@ class HadoopFiles:
             out.close()
         return True
 
+    def move(self, path: str, target: str) -> None:
+        """Rename ``path`` to ``target``, which must not exist."""
+        source, fs = self._path(path)
+        if fs.exists(self._path(target)[0]) or not fs.rename(source, self._path(target)[0]):
+            raise FileExistsError(f"{path} can't be moved to {target}")
+
     def qualify(self, path: str) -> str:
         p, fs = self._path(path)
         return str(fs.makeQualified(p).toString())
@@ -111,6 +121,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.environment = environment
         self.files = HadoopFiles(spark)
+        self._rows: dict[str, int] = {}  # of folders that never change
 
     # -- naming ----------------------------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -124,14 +135,26 @@ class TableStore:
         env = self.environment or "default"
         return "/".join([self.root, "_state", env, *parts])
 
+    def write_once(self, df: DataFrame, target: str, *partition_by: str) -> bool:
+        """Write ``df`` as folder ``target`` unless that is already committed; all of it appears at once."""
+        if self.files.exists(f"{target}/_SUCCESS"):
+            return False
+        folder, name = target.rsplit("/", 1)
+        # Spark takes only names without "=" for hidden.
+        staging = f"{folder}/_writing-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_by).parquet(staging)
+        self.files.write_text_once(f"{staging}/{ROWS_FILE}", str(written.get["rows"]))
+        if self.files.exists(target):
+            self.files.move(target, staging.replace("/_writing-", "/_incomplete-"))
+        self.files.move(staging, target)
+        return True
+
     # -- appended tables -------------------------------------------------------------------------
     def append(self, df: DataFrame, layer: str, table: str, batch_id: int) -> bool:
         """Write ``df`` as partition ``batch_id`` unless that partition is already committed."""
         target = f"{self.path(layer, table)}/{BATCH_COLUMN}={batch_id}"
-        if self.files.exists(f"{target}/_SUCCESS"):
-            return False
-        df.write.mode("append").parquet(target)
-        return True
+        return self.write_once(df, target)
 
     def batches(self, layer: str, table: str) -> list[int]:
         return numbered_dirs(self.files, self.path(layer, table), BATCH_COLUMN)
@@ -166,10 +189,7 @@ class TableStore:
     def replace(self, df: DataFrame, layer: str, table: str, version: int) -> bool:
         """Write ``df`` as version ``version`` unless that version is already committed."""
         target = f"{self.path(layer, table)}/{VERSION_COLUMN}={version}"
-        if self.files.exists(f"{target}/_SUCCESS"):
-            return False
-        df.write.mode("append").parquet(target)
-        return True
+        return self.write_once(df, target)
 
     def read_latest(self, layer: str, table: str, schema: StructType | None = None, before: int | None = None) -> DataFrame | None:
         """Newest committed version (optionally older than ``before``); None when there is none."""
@@ -183,6 +203,15 @@ class TableStore:
         versions = numbered_dirs(self.files, self.path(layer, table), VERSION_COLUMN, committed=False)
         return (versions[-1] + 1) if versions else 1
 
+    def row_count(self, layer: str, table: str) -> int:
+        """Rows of a stored table, from the counts kept when they were written; no data is read."""
+        path, versions = self.path(layer, table), self.versions(layer, table)
+        parts = [f"{VERSION_COLUMN}={versions[-1]}"] if versions else [f"{BATCH_COLUMN}={b}" for b in self.batches(layer, table)]
+        for part in parts:
+            if f"{path}/{part}" not in self._rows:
+                self._rows[f"{path}/{part}"] = int(self.files.read_text(f"{path}/{part}/{ROWS_FILE}"))
+        return sum(self._rows[f"{path}/{part}"] for part in parts)
+
     # -- catalog ---------------------------------------------------------------------------------
     def create_databases(self) -> list[str]:
         names = []

@@ -35,6 +35,7 @@ from feedwright.sources.store import BATCH_COLUMN, TableStore
 from feedwright.streaming.ingest import KEEP_ALL_FILES, CsvFeed, read_bronze
 
 UPDATE_COLUMN = "update_id"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ROW_HASH = "_row_hash"
 
 
@@ -83,6 +84,8 @@ class SilverJobs:
         self.feeds = feeds
         self.orphans = orphans
         self.scd_buckets = scd_buckets
+        # The rejects seen so far outgrow the memory of executors, where the default store keeps them.
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
     # -- stored tables -----------------------------------------------------------------------------
     def prepared_schema(self, spec: SilverSpec) -> StructType:
@@ -126,16 +129,23 @@ class SilverJobs:
             "orders": SilverSpec(
                 f["orders"], "orders_clean", "orders_rejected", "orders_verdicts", "order_id",
                 retail.orders_prepare,
-                lambda p, r, _raw: retail.classify_orders(p, r, self.clean("customers"), self.clean("products"), self.orphans),
+                lambda p, r, _raw: retail.classify_orders(
+                    p, r, self._parents("customers", p), self._parents("products", p), self.orphans
+                ),
             ),
             "payments": SilverSpec(
                 f["payments"], "payments_clean", "payment_rejected", "payments_verdicts", "payment_id",
                 retail.payments_prepare,
-                lambda p, r, _raw: retail.classify_payments(p, r, self.clean("orders")),
+                lambda p, r, _raw: retail.classify_payments(p, r, self._parents("orders", p)),
                 expand=True,
             ),
         }
 
+    def _parents(self, name: str, batch: DataFrame) -> DataFrame:
+        """Clean rows of ``name`` that ``batch`` refers to, so that only those are shuffled, not the history."""
+        key = self.specs()[name].key
+        return self.clean(name).join(batch.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
+
     def _verdicts(self, spec: SilverSpec, raw: DataFrame, bronze_now: DataFrame, update_id: int) -> DataFrame:
         prepared = spec.prepare(raw)
         repeated = repeated_ids_at(bronze_now, raw, spec.key)
@@ -146,9 +156,25 @@ class SilverJobs:
 
     # -- the micro-batch -------------------------------------------------------------------------
     def refresh(self, name: str, update_id: int = 0) -> None:
-        """Judge every bronze row of ``name`` not judged yet and append its clean rows, then stop.
+        """Judge every bronze row of ``name`` not judged yet and append its clean rows, then stop."""
+        self.judge(name, update_id)
+        self.refresh_clean(name)
+
+    def refresh_clean(self, name: str) -> None:
+        """Append the clean rows of all verdicts that have none in the clean table yet."""
+        spec, store = self.specs()[name], self.store
+        columns = self.prepared_schema(spec).fieldNames()
+        for batch_id in sorted(set(store.batches("silver", spec.verdict_table)) - set(store.batches("silver", spec.clean_table))):
+            judged = self.spark.read.parquet(f"{store.path('silver', spec.verdict_table)}/{BATCH_COLUMN}={batch_id}")
+            clean = judged.where(F.col("outcome") == "clean")
+            if spec.expand:
+                clean = clean.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("order_rows"))))
+            store.append(clean.select(*(c for c in columns if c in judged.columns)), "silver", spec.clean_table, batch_id)
 
-        The rejected table follows from the stored verdicts with :meth:`refresh_rejected`.
+    def judge(self, name: str, update_id: int = 0) -> None:
+        """Store a verdict on every bronze row of ``name`` not judged yet, then stop.
+
+        The clean and rejected tables follow from the stored verdicts, each at its own pace.
         """
         spec = self.specs()[name]
         store = self.store
@@ -161,15 +187,6 @@ class SilverJobs:
             bronze_now = read_bronze(store, spec.feed)
             verdicts = self._verdicts(spec, raw, bronze_now, update_id)
             store.append(verdicts, "silver", spec.verdict_table, epoch_id)
-            mine = store.read_batch("silver", spec.verdict_table, verdicts.schema, epoch_id)
-            cols = spec.prepare(raw).columns
-            if spec.expand:
-                clean = mine.where(F.col("outcome") == "clean").withColumn(
-                    "_copy", F.explode(F.sequence(F.lit(1), F.col("order_rows")))
-                )
-            else:
-                clean = mine.where(F.col("outcome") == "clean")
-            store.append(clean.select(*cols), "silver", spec.clean_table, epoch_id)
 
         stream = self.spark.readStream.option("maxFileAge", KEEP_ALL_FILES).schema(source_schema).parquet(bronze_path)
         query = (
@@ -236,9 +253,7 @@ class SilverJobs:
             current = self._read_scd_buckets(table, schema, touched, before=version)
             merged = scd1_merge(current, changes.drop(SCD_BUCKET), "customer_id", "signup_date")
             out = merged.select(*schema.fieldNames()).withColumn(SCD_BUCKET, _bucket_of(F.col("customer_id"), buckets))
-            target = f"{store.path('silver', table)}/version={version}"
-            if not store.files.exists(f"{target}/_SUCCESS"):
-                out.write.partitionBy(SCD_BUCKET).mode("append").parquet(target)
+            store.write_once(out, f"{store.path('silver', table)}/version={version}", SCD_BUCKET)
 
         stream = self.spark.readStream.option("maxFileAge", KEEP_ALL_FILES).schema(source_schema).parquet(clean_path)
         query = (

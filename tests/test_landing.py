@@ -5,16 +5,19 @@ All rows below are made up for the tests; one file deliberately holds a malforme
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import os
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedwright.operators.scd import scd1_merge
 from feedwright.plans.refresh import RetailRefresh
 from feedwright.plans.stored_tables import apply_customer_changes
 from feedwright.sources.store import TableStore
-from feedwright.streaming.ingest import CsvFeed, ingest_feed, learned_schema, read_bronze
+from feedwright.streaming.ingest import CsvFeed, ingest_feed, landing_files, learned_schema, read_bronze
 
 
 def _local(path: str) -> str:
@@ -229,3 +232,93 @@ def test_updates_resume_in_a_new_process(spark, scratch):
     assert refresh.silver.rejected("customers").count() == 2
     assert _rows(refresh.silver.clean("payments"), "payment_id") == [(1000,), (1001,)]
     assert refresh.table("gold", "total_revenue").first()[0] == 24.0
+
+
+def _landed(spark, scratch, name="things"):
+    feed = CsvFeed(name, f"{scratch}/landing/{name}", f"{name}_raw", ("k", "v"))
+    store = TableStore(spark, f"{scratch}/tables")
+    ingest_feed(spark, store, feed)
+    return read_bronze(store, feed)
+
+
+def test_files_of_any_name_and_compression_land_once(spark, scratch):
+    folder = f"{scratch}/landing/things"
+    names = ["copy #1 of a.csv", "what?.csv", "a[1]{2}*.csv", "100%25 + more.csv", "UPPER.CSV", "Mixed.Csv", "back\\slash.csv"]
+    for number, name in enumerate(names):
+        _write(folder, name, f"k,v\n{number},x\n")
+    for name, opened in (("packed.csv.gz", gzip.open), ("packed.csv.bz2", bz2.open)):
+        with opened(os.path.join(_local(folder), name), "wt") as file:
+            file.write(f"v,k\nx,{len(names)}\n")
+        names.append(name)
+    _write(folder, "notes.txt", "no feed")
+    for _ in range(2):
+        assert _rows(_landed(spark, scratch), "k", "v", "file_name") == [(str(i), "x", name) for i, name in enumerate(names)]
+
+
+def test_headers_bind_whatever_their_case_and_lose_no_value(spark, scratch):
+    folder = f"{scratch}/landing/things"
+    _write(folder, "a.csv", "k,v\n1,one\n")
+    _landed(spark, scratch)
+    _write(folder, "b.csv", "V,K,New\ntwo,2,n\n")
+    _write(folder, "c.csv", "K,v,V,,file_name,new\n3,three,again,unnamed,own,m\n4,four,,,,\n5,five\n")
+    bronze = _landed(spark, scratch)
+    assert bronze.columns == ["k", "v", "New", "file_name", "file_path", "file_timestamp", "_rescued_data"]
+    assert _rows(bronze, "k", "v", "New", "file_name") == [
+        ("1", "one", None, "a.csv"), ("2", "two", "n", "b.csv"), ("3", "three", "m", "c.csv"), ("4", "four", None, "c.csv"), ("5", "five", None, "c.csv")
+    ]
+    rescued = {r.k: r["_rescued_data"] for r in bronze.collect()}
+    assert rescued == {"1": None, "2": None, "3": '{"V [3]":"again"," [4]":"unnamed","file_name [5]":"own"}', "4": None, "5": "5,five"}
+
+
+def test_damaged_files_are_listed_and_land_once_repaired(spark, scratch):
+    """Half of a compressed file, and text under a compression's ending, both cut or named so for the test."""
+    folder = f"{scratch}/landing/things"
+    whole = gzip.compress("".join(["k,v\n", *(f"{i},{i * i}\n" for i in range(5000))]).encode())
+    _write(folder, "sound.csv", "k,v\n-1,x\n")
+    _write(folder, "text.csv.gz", "k,v\n-2,x\n")
+    with open(os.path.join(_local(folder), "cut.csv.gz"), "wb") as file:
+        file.write(whole[: len(whole) // 2])
+    feed, store = CsvFeed("things", folder, "things_raw"), TableStore(spark, f"{scratch}/tables")
+    assert _landed(spark, scratch).count() == 1
+    errors = {r.path.rsplit("/", 1)[1]: r.error for r in landing_files(store, feed).collect()}
+    assert errors["sound.csv"] is None and errors["cut.csv.gz"] and "ending .gz" in errors["text.csv.gz"]
+    assert _landed(spark, scratch).count() == 1
+    with open(os.path.join(_local(folder), "cut.csv.gz"), "wb") as file:
+        file.write(whole)
+    for _ in range(2):
+        assert _landed(spark, scratch).count() == 5001
+    assert [r.path.rsplit("/", 1)[1] for r in landing_files(store, feed).where("error IS NOT NULL").collect()] == ["text.csv.gz"]
+
+
+def test_a_stopped_write_leaves_no_rows_behind(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    spark.range(3).coalesce(1).write.parquet(f"{store.path('bronze', 'numbers')}/batch_id=0")
+    os.remove(f"{_local(store.path('bronze', 'numbers'))}/batch_id=0/_SUCCESS")  # as if stopped while committing
+    for _ in range(2):
+        store.append(spark.range(3), "bronze", "numbers", 0)
+        assert spark.read.parquet(store.path("bronze", "numbers")).count() == 3
+
+
+def test_only_chosen_datasets_are_refreshed_and_none_misses_rows(spark, scratch):
+    land = f"{scratch}/landing"
+    _write(f"{land}/customers", "c1.csv", CUSTOMER_HEADER + '"1","Ann","a@x.com","n","2024-03-01"\n')
+    _write(f"{land}/products", "p1.csv", PRODUCT_HEADER + '"10","Pen","office","2.50"\n')
+    _write(f"{land}/orders", "o1.csv", ORDER_HEADER + '"100","2024-01-01","1","10","1","x"\n')
+    _write(f"{land}/payments", "y1.csv", PAYMENT_HEADER + '"1000","2024-01-02","5","100","Success","card"\n')
+
+    def counts(**chosen):
+        refresh = _refresh(spark, scratch)
+        refresh.update(**chosen)
+        return {r.table_name: r.rows for r in refresh.counts().collect()}
+
+    first = counts()
+    assert first["fact_orders"] == first["payments_clean"] == 1
+    _write(f"{land}/customers", "c2.csv", CUSTOMER_HEADER + '"2","Bo","b@x.com","n","2024-03-01"\n"3","Cy","cy","n",\n')
+    _write(f"{land}/orders", "o2.csv", ORDER_HEADER + '"101","2024-01-01","1","10","1","x"\n"102","2024-01-01","2","10","1","x"\n')
+    second = counts(datasets=["orders_raw", "orders_clean", "fact_orders"])
+    assert second == first | {"orders_raw": 3, "orders_clean": 2, "fact_orders": 2}
+    third = counts()
+    # Order 102 was judged before its customer was known.
+    assert third == second | {"customers_raw": 3, "customers_clean": 2, "customers_rejected": 1, "customer_scd1": 2, "dim_customer": 2}
+    with pytest.raises(ValueError, match="orders_klean"):
+        _refresh(spark, scratch).update(datasets=["orders_klean"])
