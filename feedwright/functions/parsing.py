@@ -20,7 +20,6 @@ STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A four-digit year, optionally -M or -MM, optionally -d or -dd, then optionally a space or 'T'
 # and anything (only after a full date).
 LENIENT_DATE_PATTERN = r"(?s)^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\z"
-# The date part of the lenient rule: year, year-month or year-month-day.
 # A lenient date, optionally followed by a space or 'T' and H:M, H:M:S or H:M:S.fraction.
 LENIENT_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}"
