@@ -31,7 +31,7 @@ from feedwright.llm.storage import BROADCAST_ROWS, checkpointed
 FREQUENT_SIGNATURES = 1 << 16
 
 _BAND = 4  # sizes of one band differ by up to this factor
-_PARITY_WORDS = 8
+_PARITY_CELLS = 512  # at least; sets of more elements have more
 _PIVOTS = 8
 
 
@@ -90,14 +90,22 @@ def _node(elements: np.ndarray) -> int:
     return int(mix(np.add.reduce(elements) + np.array([len(elements)], np.uint64)).view(np.int64)[0])
 
 
-def _parity(shingles: np.ndarray) -> list[int]:
-    """Whether an odd number of elements falls into each of 512 cells; every difference changes one bit."""
-    bits = np.bincount((shingles & np.uint64(64 * _PARITY_WORDS - 1)).astype(np.int64), minlength=64 * _PARITY_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+def _parities(shingles: np.ndarray, similarity: float) -> list[list[int]]:
+    """Whether an odd number of elements falls into each of many cells, for each band in which the set meets others.
+
+    Every difference between two sets changes one bit. There are about as many cells as elements, so that
+    sets with little in common differ in most of them.
+    """
+    found = []
+    for band in _bands(len(shingles), similarity):
+        cells = max(_PARITY_CELLS, _BAND ** (band + 1))
+        bits = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+        found.append(np.packbits(bits.astype(np.uint8)).view(np.int64).tolist())
+    return found
 
 
 def _describe(width: int, similarity: float):
-    """Each document's node, size and parity; and with a batch's first row, the signatures found in it repeatedly."""
+    """Each document's node, size and parities; and with a batch's first row, the signatures found in it repeatedly."""
     nothing = (np.zeros(0, np.uint64), np.zeros(0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +117,7 @@ def _describe(width: int, similarity: float):
                     continue
                 elements = _elements(shingles)
                 node = _node(elements)
-                rows.append((node, len(shingles), _parity(shingles)))
+                rows.append((node, len(shingles), _parities(shingles, similarity)))
                 if node not in seen:
                     seen[node] = np.concatenate([
                         mix(_segments(shingles, elements, band)[1] + np.uint64(2 * band)) for band in _bands(len(shingles), similarity)
@@ -124,7 +132,7 @@ def _describe(width: int, similarity: float):
                     batch["doc_id"],
                     pa.array(node, pa.int64()),
                     pa.array(size, pa.int64()),
-                    pa.array(parity, pa.list_(pa.int64())),
+                    pa.array(parity, pa.list_(pa.list_(pa.int64()))),
                     pa.array(
                         [[{"signature": s, "count": c} for s, c in x] for x in often] + [None] * (len(rows) - 1),
                         pa.list_(pa.struct([("signature", pa.int64()), ("count", pa.int64())])),
@@ -189,7 +197,11 @@ def _similar(width: int, similarity: float):
 
 def _may_link(similarity: float) -> Column:
     """Whether the sizes and parities of two nodes allow the similarity."""
-    differences = sum((F.bit_count(F.get("a_parity", i).bitwiseXOR(F.get("b_parity", i))) for i in range(_PARITY_WORDS)), F.lit(0))
+    one, other = (F.get(f"{end}_parity", 0) for end in ("a", "b"))
+    # The larger set can be of the next band, whose cells are more.
+    same = F.when(F.size(one) > F.size(other), F.get("a_parity", 1)).otherwise(one), F.when(F.size(other) > F.size(one), F.get("b_parity", 1)).otherwise(other)
+    changed = F.zip_with(*same, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differences = F.coalesce(F.aggregate(changed, F.lit(0), lambda total, bits: total + F.coalesce(bits, F.lit(0))), F.lit(0))
     most = (F.col("a_size") + F.col("b_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     return (F.least("a_size", "b_size") >= similarity * F.greatest("a_size", "b_size") - 1e-6) & (differences <= most)
 
@@ -205,7 +217,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = 0.75, width: int = 5)
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    kinds = "doc_id long, node long, size long, parity array<long>, often array<struct<signature: long, count: long>>"
+    kinds = "doc_id long, node long, size long, parity array<array<long>>, often array<struct<signature: long, count: long>>"
     described = checkpointed(texts.mapInArrow(_describe(width, similarity), kinds))
     often = (
         described.select(F.inline("often"))
