@@ -12,7 +12,7 @@ its words; no task ever holds the whole model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from feedwright.llm.storage import checkpointed
 CONTEXT = 5
 END = 0xFF  # closes every text; never part of UTF-8
 _RUN, _WORD = 0, 1
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
 
 #: What each distinct byte after a context gives from its count to the escape.
 DISCOUNT = 0.5
@@ -57,7 +57,7 @@ def byte_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         before = np.concatenate([before, symbols[-CONTEXT:]])[-CONTEXT:]
 
 
-def _distinct(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and how often they occur, window by window."""
     keys, counts = [], []
     for part in parts:
@@ -70,7 +70,7 @@ def _distinct(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _counts(texts: pa.Array) -> list[tuple[int, np.ndarray, np.ndarray]]:
     return [
-        (_RUN, *_distinct([runs for _, runs in byte_runs(texts)])),
+        (_RUN, *_distinct(runs for _, runs in byte_runs(texts))),
         (_WORD, *_distinct([word_hashes(texts)[0].view(np.int64)])),
     ]
 
