@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.text import WHITE_SPACE, ascii_lower, whole_text
+from feedwright.llm.text import WHITE_SPACE, ascii_lower, free_name, set_aside, whole_text
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int = 10) -> DataFrame:
@@ -14,17 +14,19 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int =
     Lines are the parts between line feeds; a null or empty text is one empty line. Two lines are the
     same if they agree after stripping white space at both ends and lower-casing A-Z. A line of at
     least ``min_chars`` such characters that at least ``min_documents`` documents hold goes from all of
-    them but the one with the smallest ``doc_id``, where every copy stays. Rows that repeat a
-    ``doc_id`` count as documents of their own but keep or lose the line together; lines of rows with a
-    null id always stay. Other columns pass through, whatever their names.
+    them but the one with the smallest ``doc_id``, where every copy stays. Rows that repeat a ``doc_id``
+    count as one document, and each loses its own lines; lines of rows with a null id always stay. Other
+    columns pass through; where one is called like a count, the count's name gets an underscore.
 
     Lines are exchanged as two 64-bit hashes. The texts themselves move once, to meet the list of their
     dropped lines.
     """
-    lines = F.split(whole_text(F.col("text")), "\n")
-    keys = F.transform(
-        F.split(ascii_lower(whole_text(F.col("text"))), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE))
-    )
+    held, columns = set_aside(docs, "doc_id", "text")
+    held = held.withColumn("text", whole_text(F.col("text")))
+    # Tells rows with one id apart; shares a number with the line's place, so that lines stay as short.
+    version = F.shiftleft(F.xxhash64("text"), 32)
+    lines = F.split("text", "\n")
+    keys = F.transform(F.split(ascii_lower(F.col("text")), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     hashed = F.transform(
         keys,
         lambda key, place: F.when(
@@ -33,9 +35,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int =
         ),
     )
     found = (
-        docs.where("doc_id is not null")
-        .select("doc_id", F.explode(F.filter(hashed, lambda x: x.isNotNull())).alias("line"))
-        .select("doc_id", "line.*")
+        held.where("doc_id is not null")
+        .select("doc_id", version.alias("version"), F.explode(F.filter(hashed, lambda x: x.isNotNull())).alias("line"))
+        .select("doc_id", F.col("version").bitwiseOR(F.col("line.place").cast("long")).alias("place"), "line.a", "line.b")
     )
     # Counted by document first, so that a line's repeats within one don't add up.
     shared = (
@@ -52,28 +54,23 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int =
     dropped = (
         found.join(shared.select("a", "b", "keeper"), ["a", "b"])
         .where("doc_id > keeper")
-        .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.array_sort(F.collect_set("place")).alias("_places"))
+        .groupBy(F.col("doc_id").alias("id"), F.col("place").bitwiseAND(F.lit(-1 << 32)).alias("version"))
+        .agg(F.array_sort(F.collect_set(F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))).alias("places"))
     )
     # The kept lines are the runs between one dropped place and the next.
-    columns = [docs[c] for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    joined = docs.join(dropped, docs["doc_id"] == F.col("_doc"), "left").select(
-        *columns,
-        lines.alias("_lines"),
-        F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.concat(
-            F.array(F.lit(-1)),
-            F.coalesce("_places", F.array().cast("array<int>")),
-            F.array(F.size(lines)),
-        ).alias("_cuts"),
+    joined = held.join(dropped, (F.col("doc_id") == F.col("id")) & (version == F.col("version")), "left").select(
+        *(c for c in held.columns if c != "text"),
+        lines.alias("lines"),
+        F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.concat(F.array(F.lit(-1)), F.coalesce("places", F.array().cast("array<int>")), F.array(F.size(lines))).alias("cuts"),
     )
     runs = F.transform(
-        F.sequence(F.lit(1), F.size("_cuts") - 1),
-        lambda i: F.slice(
-            "_lines", F.get("_cuts", i - 1) + 2, F.get("_cuts", i) - F.get("_cuts", i - 1) - 1
-        ),
+        F.sequence(F.lit(1), F.size("cuts") - 1),
+        lambda i: F.slice("lines", F.get("cuts", i - 1) + 2, F.get("cuts", i) - F.get("cuts", i - 1) - 1),
+    )
+    text = F.array_join(F.when(F.col("n_dropped") == 0, F.col("lines")).otherwise(F.flatten(runs)), "\n")
+    return joined.withColumn("text", text).select(
+        *columns,
+        F.size("lines").cast("long").alias(free_name("n_lines", docs.columns)),
+        F.col("n_dropped").alias(free_name("n_dropped", docs.columns)),
     )
-    kept = joined.withColumn("text", F.when(F.col("n_dropped") == 0, F.array_join("_lines", "\n")).otherwise(
-        F.array_join(F.flatten(runs), "\n")
-    )).withColumn("n_lines", F.size("_lines").cast("long"))
-    return kept.select(*docs.columns, *(c for c in ("n_lines", "n_dropped") if c not in docs.columns))

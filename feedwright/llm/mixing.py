@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.llm.storage import checkpointed, join_dimension
+from feedwright.llm.text import free_name, set_aside
 
 
 def uniform(seed: int, *keys: Column) -> Column:
@@ -54,19 +55,21 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     ``rates`` has one ``rate`` for each ``source``; null is a source too, and one without a rate drops
     out. The draw inverts the distribution at a number hashed from seed, ``doc_id`` and text, so a rerun
-    gives the same copies. ``copy`` counts a document's copies from 0. The result lies in hashed order
+    gives the same copies. ``copy`` (with an underscore added if ``docs`` has such a column) counts a
+    document's copies from 0. The result lies in hashed order
     across all partitions, so any run of rows is a fair sample of the mix. Rows that repeat a document
     share its draw. Other columns pass through.
     """
     known = rates.select("source", poisson_cumulative(F.col("rate")).alias("_sums"))
     draw = uniform(seed, F.col("doc_id"), F.xxhash64("text"))
+    held, columns = set_aside(docs, "doc_id", "text", "source")
     return (
-        join_dimension(docs, known, ["source"], spread="doc_id")
+        join_dimension(held, known, ["source"], spread="doc_id")
         .withColumn("_copies", F.size(F.filter("_sums", lambda below: below <= draw)))
         .where("_copies > 0")
-        .select(*(docs[c] for c in docs.columns if c != "copy"), F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy"))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "_copy"))
         .repartition("_order")
         .sortWithinPartitions("_order")
-        .drop("_order")
+        .select(*columns, F.col("_copy").alias(free_name("copy", docs.columns)))
     )

@@ -87,14 +87,14 @@ def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndar
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` (``doc_id``, ``piece``, ``length``, ...) with ``sequence_id`` and ``offset`` added.
 
-    Pieces are dealt by hash into groups of about ``group_pieces``, each packed in one task. Within a
+    Pieces are dealt evenly into groups of about ``group_pieces``, each packed in one task. Within a
     group those of an eighth of a sequence or more come first, longest first, then the short ones in
-    hashed order, which fill the gaps. Every length must lie between 1 and ``capacity``. Pieces that
+    mixed order, which fill the gaps. Every length must lie between 1 and ``capacity``. Pieces that
     repeat another's ``doc_id`` and ``piece`` are packed like any other. An empty table gives an empty one.
     """
     pieces = checkpointed(pieces)
     groups = -(-pieces.count() // group_pieces) or 1
-    spread = F.xxhash64("doc_id", "piece")
+    spread = F.xxhash64(F.monotonically_increasing_id())  # stable, as the pieces are stored
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:

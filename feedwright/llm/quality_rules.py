@@ -44,12 +44,14 @@ def text_counts(docs: DataFrame) -> DataFrame:
     placed = F.transform(
         "_windows", lambda w, i: F.call_function("shiftleft", group(w), F.col("_bits")).bitwiseOR(i.cast("long"))
     )
-    repeats = F.filter(
-        "_placed",
-        lambda x, i: F.coalesce(group(x) == group(F.get("_placed", i - 1)), F.lit(False))
-        | F.coalesce(group(x) == group(F.get("_placed", i + 1)), F.lit(False)),
-    )
     place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
+
+    def same(placed: Column, other: Column) -> Column:
+        """Whether two windows are equal: by the bits at hand and, in long texts few, by their whole hashes."""
+        whole = [F.get("_windows", x.bitwiseAND(place).cast("int")) for x in (placed, other)]
+        return F.coalesce((group(placed) == group(other)) & (whole[0] == whole[1]), F.lit(False))
+
+    repeats = F.filter("_placed", lambda x, i: same(x, F.get("_placed", i - 1)) | same(x, F.get("_placed", i + 1)))
     covered = F.aggregate(
         F.sort_array(F.transform("_repeats", lambda x: x.bitwiseAND(place))),
         F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("stop")),
