@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from feedwright.llm.byte_runs import byte_runs, separators
-from feedwright.llm.storage import checkpointed, new_shared_dir
+from feedwright.llm.storage import bounded_batches, checkpointed, new_shared_dir
 
 #: Letters, digits and all characters outside ASCII make terms; these are the others.
 BETWEEN_TERMS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Text in one block of the index; a longer document makes a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 #: Characters of query text that are searched together and sent to all tasks. A longer query goes alone.
 GROUP_CHARS = 4_000_000
@@ -149,7 +149,9 @@ def build_index(docs: DataFrame) -> SearchIndex:
     documents, terms = lengths.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
     path = new_shared_dir(spark, "search-index")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows.mapInArrow(_indexer(documents, terms), INDEX_SCHEMA).write.parquet(path)
+    with bounded_batches(spark):
+        # A row group of its own for each block: neither writers nor readers hold several blocks at once.
+        rows.mapInArrow(_indexer(documents, terms), INDEX_SCHEMA).write.option("parquet.block.row.count.limit", 1).parquet(path)
     return SearchIndex(path, documents, terms)
 
 
@@ -282,8 +284,9 @@ def _search_group(spark: SparkSession, index: SearchIndex, queries: list[_Query]
     stored = spark.read.parquet(index.path)
     counts = stored.select("terms", "df").mapInArrow(_document_counts(wanted), "term long, df long")
     df = np.zeros(len(wanted), dtype=np.int64)
-    for term, count in counts.groupBy("term").agg(F.sum("df")).collect():  # one row for each term of the group
-        df[term] = count
+    with bounded_batches(spark):
+        for term, count in counts.groupBy("term").agg(F.sum("df")).collect():  # one row for each term of the group
+            df[term] = count
     weight = np.array([math.floor(1000 * math.log((2 * index.documents + 2) / (2 * int(n) + 1))) for n in df], dtype=np.int64)
     group = [(q.number, q.terms, q.repeats * weight[np.searchsorted(wanted, q.terms)]) for q in queries if len(q.terms)]
     return stored.mapInArrow(_searcher(group, top), "_query long, doc_id long, score long")
@@ -310,6 +313,7 @@ def search(index: SearchIndex, queries: DataFrame, top: int = 20) -> DataFrame:
             hits = _search_group(spark, index, group, top)
             rank = F.row_number().over(Window.partitionBy("_query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
             ranked = hits.withColumn("rank", rank).where(F.col("rank") <= top)
-            found.append(checkpointed(ranked.join(F.broadcast(names), "_query").select("item_id", "rank", "doc_id", "score")))
+            with bounded_batches(spark):
+                found.append(checkpointed(ranked.join(F.broadcast(names), "_query").select("item_id", "rank", "doc_id", "score")))
     empty = spark.createDataFrame([], StructType([item]).add("rank", "integer").add("doc_id", "long").add("score", "long"))
     return reduce(DataFrame.unionAll, found) if found else empty

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 #: A side of at most so many short rows is sent to all executors; a longer one is joined by shuffle.
 BROADCAST_ROWS = 200_000
 
+#: Bytes of rows that go to a Python worker at once while ``bounded_batches`` holds.
+BATCH_BYTES = 16 << 20
+
 #: Parts into which each key is dealt where a dimension is joined by shuffle.
 SALTS = 64
 
@@ -37,6 +42,21 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def bounded_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside hand rows to Python in batches of about ``BATCH_BYTES``, however large each row is.
+
+    The session's own limit fits short rows; several tasks with long ones need much memory under it.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: list[str], spread: str) -> DataFrame:
     """``facts`` with the other columns of ``dimension``, which has one short row for each key; null equals null.
 
