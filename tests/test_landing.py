@@ -164,6 +164,20 @@ def test_a_new_column_reaches_silver_and_rejects_stay_distinct(spark, scratch):
     assert _rows(silver.rejected("customers"), "customer_name", "phone") == [("bo", "34"), ("bo", None)]
 
 
+def test_rejects_are_remembered_by_their_table_alone(spark, scratch):
+    """No streaming state, whose many small stores cost more than the comparison of few rows."""
+    store, landing = TableStore(spark, f"{scratch}/tables"), f"{scratch}/landing"
+    rejected = []
+    for number, rows in enumerate((",Bo,b@x.com,n,\n,Bo,b@x.com,n,\n", ",Bo,b@x.com,n,\n,Cy,c@x.com,n,\n", ",Cy,c@x.com,n,\n")):
+        _write(f"{landing}/customers", f"c{number}.csv", CUSTOMER_HEADER + rows)
+        refresh = RetailRefresh(spark, landing, store)
+        refresh.update(datasets=["customers_raw", "customers_rejected"])
+        refresh.silver.refresh_rejected("customers")
+        rejected.append(_rows(refresh.silver.rejected("customers"), "customer_name"))
+    assert rejected == [[("bo",)], [("bo",), ("cy",)], [("bo",), ("cy",)]]
+    assert not store.files.exists(store.state_path("checkpoints", "silver", "customers_rejected"))
+
+
 def test_customer_history_places_late_states(spark, scratch):
     store = TableStore(spark, f"{scratch}/tables")
     schema = "customer_id int, customer_name string, signup_date date"
