@@ -10,7 +10,7 @@ with is an interval of the shorter length too.
 Phrases are counted length by length. A shard extends only phrases whose two shorter parts are frequent in
 the whole corpus, and its counts are summed over all shards by a 64-bit key of the phrase, by which phrases are
 told apart. Which phrases are frequent reaches the shards as a bit table of fixed size. A wrong hit in it
-costs time, never a count. At last, each task spells out the frequent phrases of its shards, each one once.
+costs time, never a count. At last, one of the shards that hold a frequent phrase spells it out.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.llm.arrow_text import mix
@@ -40,10 +41,14 @@ SHARD_BYTES = 2 << 20
 TABLE_BITS = 26
 _BUCKET_BITS = 32_768  # of one of Spark's bitmaps
 
-SHARD_SCHEMA = "lang string, n long, words string, word_hashes binary, before binary"
+SHARD_SCHEMA = "shard long, lang string, n long, words string, word_hashes binary, before binary"
 
 
-def _shard(lang: str, texts: pa.Array, longest: int) -> pa.RecordBatch:
+#: Shards of one task have consecutive numbers from the task's partition times this.
+SHARDS_OF_TASK = 1 << 20
+
+
+def _shard(number: int, lang: str, texts: pa.Array, longest: int) -> pa.RecordBatch:
     """The FM-index of these texts. Word 0 stands between pieces."""
     runs = byte_runs(texts, separators(BETWEEN_WORDS + BETWEEN_PIECES))
     hashes, first, word = np.unique(runs.hashes, return_index=True, return_inverse=True)
@@ -60,6 +65,7 @@ def _shard(lang: str, texts: pa.Array, longest: int) -> pa.RecordBatch:
         width *= 2
     order = np.argsort(rank, kind="stable")
     return pa.RecordBatch.from_pydict({
+        "shard": [number],
         "lang": [lang],
         "n": [len(word)],
         "words": pc.binary_join(pa.ListArray.from_arrays([0, len(first)], runs.strings(first).cast(pa.string())), " "),
@@ -72,10 +78,11 @@ def _sharder(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[pa.Array]] = {}
         sizes: dict[str, int] = {}
+        numbers = count(TaskContext.get().partitionId() * SHARDS_OF_TASK)
 
         def finish(lang: str) -> pa.RecordBatch:
             sizes.pop(lang)
-            return _shard(lang, pa.concat_arrays(held.pop(lang)), longest)
+            return _shard(next(numbers), lang, pa.concat_arrays(held.pop(lang)), longest)
 
         for batch in (b.slice(start, 500) for b in batches for start in range(0, len(b), 500)):  # copies stay small
             for lang in pc.unique(batch["lang"]).to_pylist():
@@ -134,44 +141,68 @@ class _Shard:
 def _counter(length: int, frequent: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts each shard's phrases of ``length`` words that can be frequent."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
+                number = batch["shard"][row].as_py()
                 *_, (keys, whole) = _Shard(batch, row).phrases(length, frequent and frequent.value)
                 found, counts = np.unique(keys[whole], return_counts=True)
                 for start in range(0, len(found), 100_000):
-                    part = slice(start, start + 100_000)
-                    yield pa.RecordBatch.from_pydict({"key": found[part].view(np.int64), "count": counts[part]})
+                    part = found[start : start + 100_000].view(np.int64)
+                    yield pa.RecordBatch.from_pydict(
+                        {"key": part, "count": counts[start : start + 100_000], "turn": number ^ _turn(part)}
+                    )
 
-    return count
+    return count_phrases
 
 
-def _speller(longest: int, frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The text of each frequent phrase, once for each task that holds it."""
+def _turn(key: np.ndarray | Column) -> np.ndarray | Column:
+    """Bits that a phrase's key flips in the numbers of shards.
+
+    The least flipped number names the shard that spells the phrase, so that the work is dealt over all
+    shards. Few bits are enough for that and compress well.
+    """
+    if isinstance(key, Column):
+        return F.shiftleft(key.bitwiseAND(F.lit(0xFFF)), 20).bitwiseOR(F.shiftright(key, 12).bitwiseAND(F.lit(0xF)))
+    return (key & 0xFFF) << 20 | (key >> 12) & 0xF
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = np.zeros(0, dtype=np.uint64)
-        for batch in batches:
-            for row in range(len(batch)):
-                shard = _Shard(batch, row)
-                for length, (keys, whole) in enumerate(shard.phrases(longest, frequent.value), 1):
-                    at = np.flatnonzero(whole & _in_table(frequent.value, keys))
-                    found, first = np.unique(keys[at], return_index=True)
-                    new = ~np.isin(found, done)
-                    found, at = found[new], at[first[new]]
-                    done = np.concatenate([done, found])
-                    for start in range(0, len(found), 100_000):
-                        part = slice(start, start + 100_000)
-                        yield pa.RecordBatch.from_pydict({
-                            "key": found[part].view(np.int64),
-                            "lang": pa.repeat(shard.lang, len(found[part])),
-                            "length": np.full(len(found[part]), length, dtype=np.int32),
-                            "phrase": shard.text(at[part], length),
-                        })
+
+def _speller(longest: int, frequent: Broadcast) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The text of the phrases that fall to one shard."""
+
+    def spell(shards: pa.Table, phrases: pa.Table) -> pa.Table:
+        shard = _Shard(shards.combine_chunks().to_batches()[0], 0)
+        lengths, wanted, counts = (np.asarray(phrases[name]) for name in ("length", "key", "count"))
+        parts = []
+        for length, (keys, whole) in enumerate(shard.phrases(longest, frequent.value), 1):
+            own = np.flatnonzero(lengths == length)
+            own = own[np.argsort(wanted[own])]
+            at = np.flatnonzero(whole & _in_table(frequent.value, keys)) if len(own) else own
+            found = keys[at].view(np.int64)
+            places = np.minimum(np.searchsorted(wanted[own], found), len(own) - 1)
+            held = np.flatnonzero(wanted[own][places] == found)
+            places, first = np.unique(places[held], return_index=True)
+            text = shard.text(at[held[first]], length)
+            parts.append(pa.table({
+                "lang": pa.repeat(shard.lang, len(text)),
+                "length": np.full(len(text), length, dtype=np.int32),
+                "phrase": text,
+                "count": counts[own[places]],
+            }))
+        return pa.concat_tables(parts)
 
     return spell
 
 
+def _spelt(shards: DataFrame, phrases: DataFrame, longest: int, frequent: Broadcast) -> DataFrame:
+    """Each of ``phrases`` (``length``, ``key``, ``count``, ``turn``) as text, from one of the shards that hold it."""
+    phrases = phrases.select(F.col("turn").bitwiseXOR(_turn(F.col("key"))).alias("shard"), "length", "key", "count")
+    stored = shards.select("shard", "lang", "words", "word_hashes", "before").join(phrases.select("shard").distinct(), "shard", "left_semi")
+    return stored.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(
+        _speller(longest, frequent), "lang string, length int, phrase string, count long"
+    )
+
+
 def _in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     places = keys & np.uint64((1 << TABLE_BITS) - 1)
     return (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -197,19 +228,19 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4) -> tuple[D
     shards, levels = spark.read.parquet(path), []
     table, frequent = np.zeros((1 << TABLE_BITS) // 8, dtype=np.uint8), None
     for length in range(1, longest + 1):
-        local = shards.select("lang", "word_hashes", "before").mapInArrow(_counter(length, frequent), "key long, count long")
-        counts = local.groupBy("key").agg(F.sum("count").alias("count"))
-        levels.append(checkpointed(counts.where(F.col("count") >= least)))
+        stored = shards.select("shard", "lang", "word_hashes", "before")
+        local = stored.mapInArrow(_counter(length, frequent), "key long, count long, turn long")
+        counts = local.groupBy("key").agg(F.sum("count").alias("count"), F.min("turn").alias("turn"))
+        levels.append(checkpointed(counts.where(F.col("count") >= least).withColumn("length", F.lit(length))))
         _add_to_table(table, levels[-1])
         if frequent:
             frequent.unpersist()
         frequent = spark.sparkContext.broadcast(table)
-    spelt = shards.mapInArrow(_speller(longest, frequent), "key long, lang string, length int, phrase string").dropDuplicates(["key"])
-    counted = spelt.join(reduce(DataFrame.unionAll, levels), "key").drop("key")
+    counted = _spelt(shards, reduce(DataFrame.unionAll, levels), longest, frequent)
     return checkpointed(counted), shards.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def _words_of(first: int | F.Column, count: int | F.Column) -> F.Column:
+def _words_of(first: int | Column, count: int | Column) -> Column:
     return F.array_join(F.slice("words", first, count), " ")
 
 
