@@ -8,6 +8,7 @@ from __future__ import annotations
 import bz2
 import gzip
 import os
+from itertools import permutations
 from urllib.parse import urlparse
 
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from feedwright.operators.scd import scd1_merge
 from feedwright.plans.refresh import RetailRefresh
 from feedwright.plans.stored_tables import apply_customer_changes
+from feedwright.sources.csv_feed import read_by_header
 from feedwright.sources.store import TableStore
 from feedwright.streaming.ingest import CsvFeed, ingest_feed, landing_files, learned_schema, read_bronze
 
@@ -284,6 +286,19 @@ def test_headers_bind_whatever_their_case_and_lose_no_value(spark, scratch):
     assert rescued == {"1": None, "2": None, "3": '{"V [3]":"again"," [4]":"unnamed","file_name [5]":"own"}', "4": None, "5": "5,five"}
 
 
+def test_any_number_of_headers_is_read_in_one_scan(spark, scratch):
+    landing = _local(f"{scratch}/orders-of-columns")
+    files = []
+    for i, header in enumerate(permutations(("a", "b", "c", "x"))):
+        _write(landing, f"f {i}.csv", f"{','.join(header)}\n{','.join(f'{c}{i}' for c in header)}\n")
+        files.append((f"file:{landing}/f {i}.csv", list(header)))
+    rows = read_by_header(spark, files, ["c", "a", "b", "d"])
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+    found = {r["file_name"]: tuple(r[c] for c in ("a", "b", "c", "d")) for r in rows.collect()}
+    assert found == {f"f {i}.csv": (f"a{i}", f"b{i}", f"c{i}", None) for i in range(len(files))}
+    assert all(f'"x{r["a"][1:]}"' in r["_rescued_data"] for r in rows.collect())
+
+
 def test_damaged_files_are_listed_and_land_once_repaired(spark, scratch):
     """Half of a compressed file, and text under a compression's ending, both cut or named so for the test."""
     folder = f"{scratch}/landing/things"
