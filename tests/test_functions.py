@@ -32,6 +32,11 @@ def test_whole_number(spark):
     assert _apply(spark, whole_number, values) == expected
 
 
+def test_whole_number_takes_only_white_space_around_digits(spark):
+    # Made-up texts with control characters, which a cast alone would trim.
+    assert _apply(spark, whole_number, ["\x017", "7\x00", "\x0b7\r\n", "-7", "- 7", "7."]) == [None, None, 7, -7, None, None]
+
+
 def test_decimal_number(spark):
     out = _apply(spark, decimal_number, ["12.50", " -5.00 ", "1e2", ".5", "5.", "$12.50", "free", "1.5d", "0x1p3", "NaN", "Infinity", None])
     assert out[:5] == [12.5, -5.0, 100.0, 0.5, 5.0]
