@@ -14,6 +14,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from feedwright.operators.joins import broadcast_if_few
 from feedwright.operators.scd import scd1_merge
 from feedwright.plans.refresh import RetailRefresh
 from feedwright.plans.stored_tables import apply_customer_changes
@@ -159,6 +160,23 @@ def test_batches_of_any_size_get_the_same_verdicts(spark, scratch):
         assert "_hot" not in verdicts._jdf.queryExecution().analyzed().toString()
 
 
+def test_rows_stay_in_place_while_their_keys_are_looked_up_in_small_tables(spark, scratch):
+    land = f"{scratch}/landing"
+    _write(f"{land}/customers", "c1.csv", CUSTOMER_HEADER + '"1","Ann","a@x.com","n","2024-03-01"\n')
+    _write(f"{land}/products", "p1.csv", PRODUCT_HEADER + '"10","Pen","office","2.50"\n')
+    _write(f"{land}/orders", "o1.csv", ORDER_HEADER + '"100","2024-01-01","1","10","1","x"\n"101","2024-01-01","2","10","1","x"\n')
+    refresh = _refresh(spark, scratch)
+    refresh.update(datasets=["customers_raw", "products_raw", "orders_raw", "customers_clean", "products_clean"])
+    silver, bronze = refresh.silver, refresh.bronze("orders")
+    few = broadcast_if_few(spark.createDataFrame([(101,)], "order_id int"), 1)
+    verdicts = silver._verdicts(silver.specs()["orders"], bronze, bronze, 1, 5_000_000, few)
+    plan = verdicts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == plan.count("rightHint=(strategy=broadcast)") == 3
+    assert [tuple(r) for r in verdicts.orderBy("order_id").select("order_id", "reasons").collect()] == [
+        (100, []), (101, ["repeated_id", "unknown_customer"])
+    ]
+
+
 def test_a_new_column_reaches_silver_and_rejects_stay_distinct(spark, scratch):
     """The second update's customers have a column that nothing announced."""
     store = TableStore(spark, f"{scratch}/tables")
